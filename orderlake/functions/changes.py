@@ -8,8 +8,6 @@ record is never parsed twice.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,8 +22,6 @@ BASE64_TEXT = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$
 # Variant schema names of JSON numbers.
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
-_TWO_POW_64 = Decimal(2 ** 64)
-
 
 def payload_text(value: Column) -> Column:
     """The payload bytes as text; NULL (a tombstone) stays NULL."""
@@ -86,8 +82,8 @@ def base64_cents(text: Column) -> Column:
     n = F.length(raw)
     unsigned = F.conv(hexed, 16, 10).cast("decimal(21,0)")
     negative = F.substring(hexed, 1, 1).isin("8", "9", "A", "B", "C", "D", "E", "F")
-    modulus = F.when(n == 8, F.lit(_TWO_POW_64).cast("decimal(21,0)")).otherwise(
-        F.shiftleft(F.lit(1).cast("long"), n * 8).cast("decimal(21,0)"))
+    # 2^(8n) is a power of two, so the double is exact for every n <= 8.
+    modulus = F.pow(F.lit(2.0), n * 8).cast("decimal(21,0)")
     signed = F.when(negative, unsigned - modulus).otherwise(unsigned)
     return F.when((n >= 1) & (n <= 8), signed.cast("decimal(21,0)"))
 
