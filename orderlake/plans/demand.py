@@ -24,12 +24,16 @@ def demand_holdout_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _split_stored(gold: DataFrame, work: str) -> DataFrame:
-    """Check the input, split it and store the split so fit and evaluation
-    read the same rows without recomputing gold."""
-    dm.check_training_input(gold)
+    """Split gold and store the split, then check the stored rows, so gold is
+    computed once and fit and evaluation read the same rows."""
+    missing = [c for c in (dm.FEATURE, dm.LABEL) if c not in gold.columns]
+    if missing:
+        raise dm.TrainingError(f"missing columns: {missing}")
     path = f"{work}/split"
     dm.holdout_split(gold).select(*GOLD_COLUMNS, "is_test").write.mode("overwrite").parquet(path)
-    return gold.sparkSession.read.parquet(path)
+    split = gold.sparkSession.read.parquet(path)
+    dm.check_training_input(split)
+    return split
 
 
 def _fit(split: DataFrame):
@@ -94,8 +98,7 @@ def score_gold_products(spark: SparkSession, root: str) -> DataFrame:
     """Predicted demand and residual for every gold product under the trained model."""
     work = run_dir(spark, "score_gold_products")
     store = _trained_store(spark, root, work)
-    model, _ = store.load()
-    line = dm.Line.of(model)
+    line = store.line()
     gold = spark.read.parquet(f"{work}/split")
     pred = line.predict(F.col("avg_price"))
     return gold.select("product_name", "avg_price", "total_quantity", pred.alias("prediction"),
@@ -107,8 +110,7 @@ def score_requests(requests: DataFrame, store: ModelStore, version: int | None =
 
     Bodies are checked against the version's saved input schema.
     """
-    model, _ = store.load(version)
-    line = dm.Line.of(model)
+    line = store.line(version)
     columns = store.input_columns(version)
     prices = request_prices(earliest_per_request(requests), columns)
     return prices.select("request_id", "position", F.col(columns[0]).alias("avg_price"),
