@@ -152,3 +152,19 @@ def out_of_range_rows(df: DataFrame, column: str, lo, hi) -> DataFrame:
 def out_of_range_prices(spark: SparkSession, root: str) -> DataFrame:
     """Source orders priced outside the accepted range, for review."""
     return out_of_range_rows(scan_order_source(spark, root), "price", *PRICE_RANGE)
+
+
+def weekly_product_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Units, orders and mean price per product and order week (Monday start, UTC).
+
+    Built from the newest copy of each order, so repeated snapshots do not
+    inflate demand; orders without an order date have no week and are left
+    out.  The demand curve over time that the price-only model ignores.
+    """
+    latest = conform_orders(latest_per_key(bronze_rows(spark, root), "order_id", "snapshot_id"))
+    dated = latest.filter(F.col("order_date").isNotNull()).withColumn(
+        "week", F.to_date(F.date_trunc("week", F.col("order_date"))))
+    return dated.groupBy("week", "product_name").agg(
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.count("order_id").alias("orders"),
+        F.avg("price").alias("avg_price"))

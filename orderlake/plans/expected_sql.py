@@ -410,3 +410,11 @@ DISTINCT_DECODED_EVENTS = DECODED_EVENTS.replace(
     "WHERE is_object AND op IN ('c', 'r') AND after_has_value",
     "WHERE is_object AND op IN ('c', 'r') AND after_has_value "
     "QUALIFY row_number() OVER (PARTITION BY value ORDER BY partition, \"offset\") = 1")
+
+WEEKLY_PRODUCT_DEMAND = f"""
+SELECT CAST(date_trunc('week', order_date) AS DATE) AS week, product_name,
+       CAST(sum(quantity) AS BIGINT) AS units, count(order_id) AS orders, avg(price) AS avg_price
+FROM ({_SILVER.replace("FROM order_snapshots", f"FROM ({_LATEST}) AS l")}) AS s
+WHERE order_date IS NOT NULL
+GROUP BY 1, 2
+"""
