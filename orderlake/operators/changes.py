@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.changes import (OPERATIONS, UPSERT_OPERATIONS, decode_price, field,
+from orderlake.functions.changes import (OPERATIONS, UPSERT_OPERATIONS, decode_price,
                                          has_non_null_field, is_base64, is_json_number,
                                          is_json_object, is_json_text, micros_to_timestamp,
                                          parse_payload, payload_text)
@@ -20,6 +20,14 @@ from orderlake.schemas import SILVER_COLUMNS
 RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
 
+# Typed view of the envelope fields the jobs read.  A field that is absent
+# or cannot take its type is NULL; the rest of the envelope still reads.
+ENVELOPE_TYPE = (
+    "struct<op string, source struct<lsn bigint, ts_ms bigint>, "
+    "after struct<order_id bigint, customer_name string, product_name string, quantity int, "
+    "price string, order_date bigint>, before struct<order_id bigint>>")
+
+
 def envelope(records: DataFrame) -> DataFrame:
     """Record columns plus the parsed envelope's fields.
 
@@ -29,39 +37,40 @@ def envelope(records: DataFrame) -> DataFrame:
     """
     keep = [c for c in RECORD_COLUMNS if c in records.columns]
     text = payload_text(F.col("value"))
-    # The parse runs inside a one-element generator: filters on its output
-    # cannot be pushed below a Generate, so the payload is parsed exactly
-    # once per record however many fields and predicates use it.
+    # The parse and the typed extraction run inside one-element generators:
+    # filters on their output cannot be pushed below a Generate, so each
+    # payload is parsed and walked exactly once however many fields and
+    # predicates use it.
     parsed = records.select(
         *keep, F.inline(F.array(F.struct(text.alias("_text"),
                                          parse_payload(text).alias("_v")))))
     parsed = parsed.select(*keep, "_v", F.inline(F.array(F.struct(
-        is_json_object(F.col("_text"), F.col("_v")).alias("_obj")))))
+        is_json_object(F.col("_text"), F.col("_v")).alias("_obj"),
+        F.try_variant_get(F.col("_v"), "$", ENVELOPE_TYPE).alias("_e")))))
     v = F.col("_v")
     is_obj = F.col("_obj")
 
-    def f(path: str, type_name: str):
-        return F.when(is_obj, field(v, path, type_name))
+    def f(name: str):
+        return F.when(is_obj, F.col(f"_e.{name}"))
 
-    op = f("$.op", "string")
     return parsed.select(
         *keep,
         F.col("value").isNull().alias("is_tombstone"),
         is_obj.alias("is_object"),
-        op.alias("op"),
+        f("op").alias("op"),
         (is_obj & is_json_text(v, "$.op")).alias("op_is_text"),
-        f("$.source.lsn", "bigint").alias("lsn"),
-        f("$.source.ts_ms", "bigint").alias("ts_ms"),
+        f("source.lsn").alias("lsn"),
+        f("source.ts_ms").alias("ts_ms"),
         (is_obj & is_json_number(v, "$.source.ts_ms")).alias("ts_ms_is_number"),
         (is_obj & has_non_null_field(v, "$.after")).alias("after_has_value"),
-        f("$.after.order_id", "bigint").alias("after_order_id"),
-        f("$.after.order_id", "int").alias("after_order_id_int"),
-        f("$.after.customer_name", "string").alias("after_customer_name"),
-        f("$.after.product_name", "string").alias("after_product_name"),
-        f("$.after.quantity", "int").alias("after_quantity"),
-        f("$.after.price", "string").alias("after_price"),
-        f("$.after.order_date", "bigint").alias("after_order_date"),
-        f("$.before.order_id", "bigint").alias("before_order_id"),
+        f("after.order_id").alias("after_order_id"),
+        f("after.order_id").try_cast("int").alias("after_order_id_int"),
+        f("after.customer_name").alias("after_customer_name"),
+        f("after.product_name").alias("after_product_name"),
+        f("after.quantity").alias("after_quantity"),
+        f("after.price").alias("after_price"),
+        f("after.order_date").alias("after_order_date"),
+        f("before.order_id").alias("before_order_id"),
     ).withColumn(
         "order_key",
         F.when(F.col("op") == "d", F.col("before_order_id"))

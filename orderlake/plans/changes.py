@@ -9,11 +9,12 @@ from orderlake.functions.casts import wall_clock_as_utc
 from orderlake.operators import changes as ops
 from orderlake.operators.aggregates import product_stats
 from orderlake.session import run_dir
-from orderlake.sources.tables import read_table, scan_order_source
+from orderlake.sources.tables import read_table, scan_order_source, spread
 
 
 def change_records(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "order_change_records")
+    """The change records, spread for parsing when they arrive in few splits."""
+    return spread(read_table(spark, root, "order_change_records"))
 
 
 def inspect_change_events(spark: SparkSession, root: str) -> DataFrame:
