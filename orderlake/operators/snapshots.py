@@ -24,30 +24,37 @@ def same_values(left: str, right: str) -> Column:
 
 
 def snapshot_sequence(bronze: DataFrame) -> DataFrame:
-    """Distinct snapshot labels with their 1-based position and neighbours.
+    """One row per snapshot: its row count, 1-based position and neighbours.
 
-    One row per landing; the un-partitioned window runs over that small
-    table only.
+    Built from a partially aggregated count per label, so the bronze scan
+    is shared with the row counts; the un-partitioned window runs over the
+    small per-landing table only.
     """
     w = Window.orderBy("snapshot_id")
-    return (bronze.select("snapshot_id").distinct()
+    return (bronze.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("rows"))
             .withColumn("seq", F.row_number().over(w))
             .withColumn("prev_id", F.lag("snapshot_id").over(w))
             .withColumn("next_id", F.lead("snapshot_id").over(w)))
 
 
-def one_row_per_order_and_snapshot(bronze: DataFrame) -> DataFrame:
-    """Rows equal in (order_id, snapshot_id) are copies; keep one."""
-    return bronze.dropDuplicates(["order_id", "snapshot_id"])
+def held_by_order(bronze: DataFrame, seq: DataFrame) -> DataFrame:
+    """One row per (order, snapshot) with the snapshot's place, spread by order.
+
+    Rows equal in (order_id, snapshot_id) are copies, so one is kept.  The
+    dedup and the per-order windows that follow share one shuffle by
+    order_id; the per-landing table joins by broadcast when AQE finds it
+    small.
+    """
+    return (bronze.repartition("order_id")
+            .dropDuplicates(["order_id", "snapshot_id"])
+            .join(seq.select("snapshot_id", "seq", "prev_id", "next_id"), "snapshot_id"))
 
 
 def order_diffs(bronze: DataFrame) -> DataFrame:
     """Per snapshot: rows, and orders new, removed and changed since the previous one."""
     seq = snapshot_sequence(bronze)
-    rows = bronze.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("rows"))
-    held = one_row_per_order_and_snapshot(bronze).join(
-        seq.select("snapshot_id", "prev_id", "next_id"), "snapshot_id")
-    w = Window.partitionBy("order_id").orderBy("snapshot_id")
+    held = held_by_order(bronze, seq)
+    w = Window.partitionBy("order_id").orderBy("seq")
     lagged = held.select(
         "snapshot_id", "prev_id", "next_id", *VALUE_COLUMNS,
         F.lag("snapshot_id").over(w).alias("_held_before"),
@@ -60,11 +67,19 @@ def order_diffs(bronze: DataFrame) -> DataFrame:
         (~in_prev).alias("is_new"),
         (in_prev & ~same_values("", "_p_")).alias("is_changed"),
         (F.col("next_id").isNotNull() & ~in_next).alias("is_removed_next"))
-    here = flags.groupBy("snapshot_id").agg(
-        F.count_if("is_new").alias("new_orders"), F.count_if("is_changed").alias("changed_orders"))
-    removed = (flags.filter("is_removed_next").groupBy(F.col("next_id").alias("snapshot_id"))
-               .agg(F.count(F.lit(1)).alias("removed_orders")))
-    return (rows.join(here, "snapshot_id", "left").join(removed, "snapshot_id", "left")
+    # One partially aggregated pass gives both the counts of a snapshot and
+    # the removals it causes in the next one.
+    per = flags.select(
+        F.explode(F.array(
+            F.struct(F.col("snapshot_id").alias("sid"), F.col("is_new").cast("int").alias("n"),
+                     F.col("is_changed").cast("int").alias("c"), F.lit(0).alias("r")),
+            F.struct(F.col("next_id").alias("sid"), F.lit(0).alias("n"), F.lit(0).alias("c"),
+                     F.col("is_removed_next").cast("int").alias("r")))).alias("x"))
+    counts = (per.filter(F.col("x.sid").isNotNull())
+              .groupBy(F.col("x.sid").alias("snapshot_id"))
+              .agg(F.sum("x.n").alias("new_orders"), F.sum("x.c").alias("changed_orders"),
+                   F.sum("x.r").alias("removed_orders")))
+    return (seq.select("snapshot_id", "rows").join(counts, "snapshot_id", "left")
             .select("snapshot_id", "rows",
                     F.coalesce("new_orders", F.lit(0)).cast("bigint").alias("new_orders"),
                     F.coalesce("removed_orders", F.lit(0)).cast("bigint").alias("removed_orders"),
@@ -73,12 +88,10 @@ def order_diffs(bronze: DataFrame) -> DataFrame:
 
 def order_versions(bronze: DataFrame) -> DataFrame:
     """Runs of consecutive holding snapshots with unchanged values, per order."""
-    seq = snapshot_sequence(bronze).select("snapshot_id", "seq")
-    held = one_row_per_order_and_snapshot(bronze).join(seq, "snapshot_id")
+    held = held_by_order(bronze, snapshot_sequence(bronze))
     w = Window.partitionBy("order_id").orderBy("seq")
     lagged = held.select(
-        "order_id", "snapshot_id", "seq", "quantity", "price", *VALUE_COLUMNS[:2],
-        "order_date",
+        "order_id", "snapshot_id", "seq", *VALUE_COLUMNS,
         F.lag("seq").over(w).alias("_prev_seq"),
         *[F.lag(c).over(w).alias(f"_p_{c}") for c in VALUE_COLUMNS])
     starts = ~F.coalesce(F.col("_prev_seq") == F.col("seq") - 1, F.lit(False)) | ~same_values("", "_p_")
@@ -98,8 +111,8 @@ def late_arrivals(bronze: DataFrame) -> DataFrame:
     before its first snapshot.  Landing times travel as one sorted array
     evaluated once as a scalar subquery: one entry per landing.
     """
-    times = snapshot_sequence(bronze).agg(
-        F.sort_array(F.collect_list(snapshot_time(F.col("snapshot_id")))).alias("t")).scalar()
+    times = bronze.agg(
+        F.sort_array(F.collect_set(snapshot_time(F.col("snapshot_id")))).alias("t")).scalar()
     first = (bronze.groupBy("order_id")
              .agg(F.min("snapshot_id").alias("first_snapshot_id"),
                   F.min_by("order_date", "snapshot_id").alias("order_date")))
