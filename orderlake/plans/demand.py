@@ -117,6 +117,20 @@ def score_requests(requests: DataFrame, store: ModelStore, version: int | None =
                          line.predict(F.col(columns[0])).alias("prediction"))
 
 
+def score_prices(prices: DataFrame, store: ModelStore, version: int | None = None) -> DataFrame:
+    """Predicted demand for each row of a frame of prices (batch scoring).
+
+    The frame must hold the model's saved input columns; extra columns are
+    carried through.
+    """
+    columns = store.input_columns(version)
+    missing = [c for c in columns if c not in prices.columns]
+    if missing:
+        raise ValueError(f"input lacks the model's columns {missing}")
+    line = store.line(version)
+    return prices.withColumn("prediction", line.predict(F.col(columns[0])))
+
+
 def price_requests(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "price_requests")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.aggregates import product_stats
 from orderlake.operators.conform import conform_orders
+from orderlake.operators.dedupe import latest_per_key
 from orderlake.operators.quality import QualityGateError, gold_checks, quality_gate
 from orderlake.plans.batch import DEFAULT_SNAPSHOT_ID
 from orderlake.plans.demand import train_model
@@ -20,13 +21,16 @@ log = logging.getLogger(__name__)
 
 
 def run_pipeline(spark: SparkSession, source: DataFrame, bronze_tables: list[str], work: str,
-                 snapshot_id: str, fail_on_gate: bool = False) -> DataFrame:
+                 snapshot_id: str, fail_on_gate: bool = False, dedupe: bool = False) -> DataFrame:
     """Snapshot -> silver -> gold -> gate -> train, in one application.
 
     ``bronze_tables`` are earlier bronze tables (read, never rewritten); the
-    new snapshot lands under ``work/bronze``.  Gold is written before the
-    gate, so a failed gate blocks only the model.  Layer row counts are
-    written to ``work/layer_counts``.  Returns the stored gold rows.
+    new snapshot lands under ``work/bronze``.  By default silver keeps every
+    snapshot copy of an order, as the batch has always done; ``dedupe=True``
+    keeps only the newest copy of each order, which removes the double
+    counting of repeated full snapshots.  Gold is written before the gate,
+    so a failed gate blocks only the model.  Layer row counts are written to
+    ``work/layer_counts``.  Returns the stored gold rows.
     """
     landed_root = f"{work}/bronze"
     landed = append_snapshot(source, landed_root, snapshot_id)
@@ -37,6 +41,8 @@ def run_pipeline(spark: SparkSession, source: DataFrame, bronze_tables: list[str
     if not parts:
         raise ValueError("bronze is empty")
     bronze = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
+    if dedupe:
+        bronze = latest_per_key(bronze, "order_id", "snapshot_id")
     silver, silver_rows = write_counted(conform_orders(bronze), f"{work}/silver")
     gold = replace_table(product_stats(silver), f"{work}/gold")
     gold_rows = gold.count()
@@ -50,7 +56,9 @@ def run_pipeline(spark: SparkSession, source: DataFrame, bronze_tables: list[str
         if fail_on_gate:
             raise
     finally:
-        counts = [("source", landed), ("bronze", silver_rows), ("silver", silver_rows),
+        bronze_rows = silver_rows if not dedupe else bronze_count(spark, bronze_tables, landed_root,
+                                                                 snapshot_id, landed)
+        counts = [("source", landed), ("bronze", bronze_rows), ("silver", silver_rows),
                   ("gold", gold_rows)]
         spark.createDataFrame(counts, "table_name string, n_rows bigint") \
             .coalesce(1).write.mode("overwrite").parquet(f"{work}/layer_counts")
@@ -58,6 +66,15 @@ def run_pipeline(spark: SparkSession, source: DataFrame, bronze_tables: list[str
     return gold
 
 
+def bronze_count(spark: SparkSession, bronze_tables: list[str], landed_root: str,
+                 snapshot_id: str, landed: int) -> int:
+    """Rows in bronze after landing: earlier tables (other labels) plus the new snapshot."""
+    if not bronze_tables:
+        return landed
+    earlier = scan_snapshots(spark, *bronze_tables).filter(F.col("snapshot_id") != snapshot_id)
+    return earlier.count() + landed
+
+
 def order_analytics_run(spark: SparkSession, root: str, snapshot_id: str = DEFAULT_SNAPSHOT_ID,
                         work: str | None = None) -> DataFrame:
     """The whole batch over the source and bronze tables under ``root``."""

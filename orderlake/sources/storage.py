@@ -85,3 +85,13 @@ def write_counted(df: DataFrame, path: str, fmt: str = "parquet") -> tuple[DataF
     rows = int(obs.get["rows"])
     log.info("wrote %d rows to %s", rows, path)
     return stored, rows
+
+
+def scan_silver(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The current silver table (no time travel)."""
+    return spark.read.format(fmt).load(path)
+
+
+def scan_gold(spark: SparkSession, path: str) -> DataFrame:
+    """The gold table, for validation and training; a read error fails the job."""
+    return spark.read.parquet(path)

@@ -78,3 +78,25 @@ def test_training_run_record(spark, sf001):
     assert run["model_type"] == "LinearRegression"
     assert run["n_test"] == -(-n // 5) and run["n_train"] + run["n_test"] == n
     assert run["mse"] >= 0
+
+
+def test_deduplicated_run_counts_each_order_once(spark, sf001, work):
+    gold = pipeline.run_pipeline(spark, scan_order_source(spark, sf001),
+                                 [f"{sf001}/order_snapshots.parquet"], work, "20260328120000",
+                                 dedupe=True)
+    orders = scan_snapshots(spark, f"{sf001}/order_snapshots.parquet").select("order_id").union(
+        scan_order_source(spark, sf001).select("order_id")).distinct().count()
+    assert gold.agg(F.sum("total_orders")).first()[0] == orders
+    counts = {r["table_name"]: r["n_rows"] for r in spark.read.parquet(f"{work}/layer_counts").collect()}
+    assert counts["silver"] == orders and counts["bronze"] > counts["silver"]
+
+
+def test_score_prices_checks_the_saved_schema(spark, sf001, work):
+    demand.train_model(batch.gold_rows(spark, sf001), f"{work}/models", f"{work}/train")
+    store = ModelStore(spark, f"{work}/models")
+    prices = spark.createDataFrame([(50.0,), (100.0,), (500.0,)], "avg_price double")
+    rec = store.record()
+    got = [r["prediction"] for r in demand.score_prices(prices, store).orderBy("avg_price").collect()]
+    assert got == pytest.approx([rec["intercept"] + p * rec["slope"] for p in (50.0, 100.0, 500.0)])
+    with pytest.raises(ValueError):
+        demand.score_prices(prices.withColumnRenamed("avg_price", "price"), store)
