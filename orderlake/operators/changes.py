@@ -144,24 +144,55 @@ def apply_changes(records: DataFrame) -> DataFrame:
     return current_orders(usable_events(records)).select(*SILVER_COLUMNS)
 
 
-def order_history(records: DataFrame) -> DataFrame:
-    """Each order's versions, one row per r/c/u event, valid until the next event.
+HISTORY_COLUMNS = ["order_id", "lsn", "op", "valid_from", "valid_to", "quantity", "price"]
+
+
+def history_events(records: DataFrame) -> DataFrame:
+    """Usable events as history entries: order key, lsn, op, commit time and values."""
+    return usable_events(records).select(
+        "order_key", "lsn", "op",
+        F.timestamp_millis(F.col("ts_ms")).alias("valid_from"),
+        F.col("after_quantity").alias("quantity"),
+        decode_price(F.col("after_price")).alias("price"))
 
-    Events are spread by order id once; redelivered copies (same order and
-    lsn) are dropped and the window runs inside that same partitioning.
+
+def _with_periods(entries: DataFrame) -> DataFrame:
+    """Entries deduplicated per (order, lsn), each valid until the order's next entry.
+
+    Entries are spread by order once; the dedup and the window run inside
+    that same partitioning.
     """
-    ev = (usable_events(records)
-          .select(F.col("order_key").alias("_key"), "lsn", "op",
-                  F.timestamp_millis(F.col("ts_ms")).alias("valid_from"),
-                  F.col("after_quantity").alias("quantity"),
-                  decode_price(F.col("after_price")).alias("price"))
-          .repartition("_key")
-          .dropDuplicates(["_key", "lsn"]))
-    w = Window.partitionBy("_key").orderBy("lsn")
-    return (ev.withColumn("valid_to", F.lead("valid_from").over(w))
-            .filter(F.col("op").isin(*UPSERT_OPERATIONS))
-            .select(F.col("_key").try_cast("int").alias("order_id"), "lsn", "op", "valid_from",
-                    "valid_to", "quantity", "price"))
+    ev = entries.repartition("order_key").dropDuplicates(["order_key", "lsn"])
+    w = Window.partitionBy("order_key").orderBy("lsn")
+    return ev.withColumn("valid_to", F.lead("valid_from").over(w))
+
+
+def merge_history(stored: DataFrame | None, entries: DataFrame) -> DataFrame:
+    """Merge new history entries into a stored history table.
+
+    The stored table keeps delete entries too (they close the version
+    before them), so for every order touched by ``entries`` the periods are
+    recomputed from its old and new entries together, whatever their order
+    of arrival; other orders are kept as stored.  Merging the same entries
+    again changes nothing.
+    """
+    if stored is None:
+        return _with_periods(entries)
+    touched = entries.select("order_key").distinct()
+    untouched = stored.join(touched, "order_key", "left_anti")
+    again = stored.join(touched, "order_key", "left_semi").drop("valid_to")
+    return untouched.unionByName(_with_periods(again.unionByName(entries)))
+
+
+def history_versions(stored: DataFrame) -> DataFrame:
+    """The versions of a stored history table: one row per r/c/u entry."""
+    return (stored.filter(F.col("op").isin(*UPSERT_OPERATIONS))
+            .select(F.col("order_key").try_cast("int").alias("order_id"), *HISTORY_COLUMNS[1:]))
+
+
+def order_history(records: DataFrame) -> DataFrame:
+    """Each order's versions, one row per r/c/u event, valid until the next event."""
+    return history_versions(merge_history(None, history_events(records)))
 
 
 def quarantine_reasons(records: DataFrame) -> DataFrame:

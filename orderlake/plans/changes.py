@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.casts import wall_clock_as_utc
 from orderlake.operators import changes as ops
 from orderlake.operators.aggregates import product_stats
-from orderlake.session import run_dir
+from orderlake.session import list_dirs, run_dir
 from orderlake.sources.tables import read_table, scan_order_source, spread
 
 
@@ -42,11 +42,25 @@ def product_stats_from_changes(spark: SparkSession, root: str) -> DataFrame:
     return product_stats(ops.apply_changes(change_records(spark, root)))
 
 
+def merge_into_history(spark: SparkSession, history: str, records: DataFrame) -> DataFrame:
+    """Merge change records into the history table at ``history``.
+
+    The table is versioned (``v=<n>``): each merge writes the next version
+    from the newest one, so a failed merge leaves the table as it was.
+    Returns the new version's rows.
+    """
+    versions = sorted(int(v[2:]) for v in list_dirs(spark, history) if v.startswith("v="))
+    stored = spark.read.parquet(f"{history}/v={versions[-1]}") if versions else None
+    nxt = (versions[-1] + 1) if versions else 1
+    ops.merge_history(stored, ops.history_events(records)).write.mode("overwrite").parquet(
+        f"{history}/v={nxt}")
+    return spark.read.parquet(f"{history}/v={nxt}")
+
+
 def order_history_from_changes(spark: SparkSession, root: str, history: str | None = None) -> DataFrame:
-    """Each order's versions with their validity periods; written to a history table."""
+    """Each order's versions with their validity periods, merged into a history table."""
     history = history or run_dir(spark, "order_history")
-    ops.order_history(change_records(spark, root)).write.mode("overwrite").parquet(history)
-    return spark.read.parquet(history)
+    return ops.history_versions(merge_into_history(spark, history, change_records(spark, root)))
 
 
 def quarantine_change_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

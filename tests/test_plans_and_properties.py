@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from orderlake.operators import changes as change_ops
 from orderlake.operators.aggregates import product_stats
 from orderlake.operators.conform import conform_orders
 from orderlake.operators.dedupe import latest_per_key
@@ -74,3 +75,23 @@ def test_duplicate_bronze_rows_count_once_per_snapshot(spark, sf001):
     a = product_stats(silver, ["snapshot_id", "product_name"])
     b = batch.product_stats_by_snapshot(spark, sf001)
     assert diff(rows_of_spark(a), rows_of_spark(b)) is None
+
+
+def test_history_merged_in_parts_equals_one_pass(spark, sf001):
+    records = changes.change_records(spark, sf001)
+    first = records.filter(F.col("offset") % 3 != 0)
+    later = records.filter(F.col("offset") % 3 == 0)
+    stored = change_ops.merge_history(None, change_ops.history_events(later))
+    merged = change_ops.merge_history(stored, change_ops.history_events(first))
+    again = change_ops.merge_history(merged, change_ops.history_events(first))
+    whole = change_ops.order_history(records)
+    assert diff(rows_of_spark(change_ops.history_versions(merged)), rows_of_spark(whole)) is None
+    assert diff(rows_of_spark(change_ops.history_versions(again)), rows_of_spark(whole)) is None
+
+
+def test_history_job_merges_into_versions(spark, sf001, work):
+    records = changes.change_records(spark, sf001)
+    changes.merge_into_history(spark, f"{work}/h", records.filter(F.col("partition") == 0))
+    changes.merge_into_history(spark, f"{work}/h", records.filter(F.col("partition") != 0))
+    got = change_ops.history_versions(spark.read.parquet(f"{work}/h/v=2"))
+    assert diff(rows_of_spark(got), rows_of_spark(change_ops.order_history(records))) is None
