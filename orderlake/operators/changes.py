@@ -8,13 +8,14 @@ the shuffle and ignores redelivered copies (they are identical).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.changes import (OPERATIONS, UPSERT_OPERATIONS, decode_price,
                                          has_non_null_field, is_base64, is_json_number,
                                          is_json_object, is_json_text, micros_to_timestamp,
                                          parse_payload, payload_text)
+from orderlake.operators.sequence import with_next
 from orderlake.schemas import SILVER_COLUMNS
 
 RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
@@ -159,12 +160,12 @@ def history_events(records: DataFrame) -> DataFrame:
 def _with_periods(entries: DataFrame) -> DataFrame:
     """Entries deduplicated per (order, lsn), each valid until the order's next entry.
 
-    Entries are spread by order once; the dedup and the window run inside
-    that same partitioning.
+    The dedup aggregates partially on (order, lsn), and the successor lookup
+    range-partitions on (order, lsn), so an order with a large share of all
+    events is spread over several tasks at both steps.
     """
-    ev = entries.repartition("order_key").dropDuplicates(["order_key", "lsn"])
-    w = Window.partitionBy("order_key").orderBy("lsn")
-    return ev.withColumn("valid_to", F.lead("valid_from").over(w))
+    ev = entries.dropDuplicates(["order_key", "lsn"])
+    return with_next(ev, "order_key", "lsn", "valid_from", "valid_to")
 
 
 def merge_history(stored: DataFrame | None, entries: DataFrame) -> DataFrame:

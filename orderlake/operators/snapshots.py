@@ -38,15 +38,15 @@ def snapshot_sequence(bronze: DataFrame) -> DataFrame:
 
 
 def held_by_order(bronze: DataFrame, seq: DataFrame) -> DataFrame:
-    """One row per (order, snapshot) with the snapshot's place, spread by order.
+    """One row per (order, snapshot) with the snapshot's place.
 
-    Rows equal in (order_id, snapshot_id) are copies, so one is kept.  The
-    dedup and the per-order windows that follow share one shuffle by
-    order_id; the per-landing table joins by broadcast when AQE finds it
-    small.
+    Rows equal in (order_id, snapshot_id) are copies, so one is kept; the
+    dedup aggregates partially, so even a heavily repeated row never gathers
+    in one task.  After it an order has at most one row per snapshot, so the
+    per-order windows that follow are small.  The per-landing table joins by
+    broadcast when AQE finds it small.
     """
-    return (bronze.repartition("order_id")
-            .dropDuplicates(["order_id", "snapshot_id"])
+    return (bronze.dropDuplicates(["order_id", "snapshot_id"])
             .join(seq.select("snapshot_id", "seq", "prev_id", "next_id"), "snapshot_id"))
 
 

@@ -95,3 +95,17 @@ def test_history_job_merges_into_versions(spark, sf001, work):
     changes.merge_into_history(spark, f"{work}/h", records.filter(F.col("partition") != 0))
     got = change_ops.history_versions(spark.read.parquet(f"{work}/h/v=2"))
     assert diff(rows_of_spark(got), rows_of_spark(change_ops.order_history(records))) is None
+
+
+def test_next_value_with_a_hot_key(spark):
+    from orderlake.operators.sequence import with_next
+    rows = [(1, i, float(i)) for i in range(0, 3000, 3)]
+    rows += [(k, 1, None) for k in range(2, 60)] + [(k, 5, 5.0) for k in range(2, 60, 2)]
+    df = spark.createDataFrame(rows, "k long, o long, v double")
+    got = {(r["k"], r["o"]): r["n"] for r in with_next(df, "k", "o", "v", "n", partitions=7).collect()}
+    expected = {}
+    for k in {r[0] for r in rows}:
+        mine = sorted((o, v) for kk, o, v in rows if kk == k)
+        for (o, _), nxt in zip(mine, mine[1:] + [(None, None)]):
+            expected[(k, o)] = nxt[1]
+    assert got == expected
