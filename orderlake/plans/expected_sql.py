@@ -248,7 +248,8 @@ WHERE f.order_date IS NOT NULL AND (SELECT count(*) FROM snaps s WHERE s.t >= f.
 """
 
 SNAPSHOT_VS_SOURCE = """
-WITH newest AS (SELECT * FROM order_snapshots WHERE snapshot_id = (SELECT max(snapshot_id) FROM order_snapshots))
+WITH newest AS (SELECT DISTINCT ON (order_id) * FROM order_snapshots
+                WHERE snapshot_id = (SELECT max(snapshot_id) FROM order_snapshots))
 SELECT coalesce(n.order_id, s.order_id) AS order_id,
        CASE WHEN n.order_id IS NULL THEN 'only_in_source'
             WHEN s.order_id IS NULL THEN 'only_in_snapshot'

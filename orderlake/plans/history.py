@@ -37,8 +37,12 @@ def newest_snapshot(bronze: DataFrame) -> DataFrame:
 
 
 def reconcile_snapshot_with_source(spark: SparkSession, root: str) -> DataFrame:
-    """Orders added, removed or changed between the newest snapshot and the source."""
-    return snap.reconcile(newest_snapshot(bronze_rows(spark, root)), scan_order_source(spark, root))
+    """Orders added, removed or changed between the newest snapshot and the source.
+
+    Rows of one order within a snapshot are copies, so one is kept.
+    """
+    newest = newest_snapshot(bronze_rows(spark, root)).dropDuplicates(["order_id"])
+    return snap.reconcile(newest, scan_order_source(spark, root))
 
 
 def product_name_variants(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,8 @@ from orderlake.operators.conform import conform_orders
 from orderlake.operators.dedupe import latest_per_key
 from orderlake.operators.demand import holdout_split
 from orderlake.operators.quality import upload_report
-from orderlake.plans import batch, changes, quality
+from orderlake.operators.sequence import with_next
+from orderlake.plans import batch, changes, history, quality
 from tests.compare import diff, rows_of_spark
 
 
@@ -98,7 +99,6 @@ def test_history_job_merges_into_versions(spark, sf001, work):
 
 
 def test_next_value_with_a_hot_key(spark):
-    from orderlake.operators.sequence import with_next
     rows = [(1, i, float(i)) for i in range(0, 3000, 3)]
     rows += [(k, 1, None) for k in range(2, 60)] + [(k, 5, 5.0) for k in range(2, 60, 2)]
     df = spark.createDataFrame(rows, "k long, o long, v double")
@@ -109,3 +109,8 @@ def test_next_value_with_a_hot_key(spark):
         for (o, _), nxt in zip(mine, mine[1:] + [(None, None)]):
             expected[(k, o)] = nxt[1]
     assert got == expected
+
+
+def test_reconcile_lists_each_order_once(spark, sf001):
+    out = history.reconcile_snapshot_with_source(spark, sf001)
+    assert out.count() == out.select("order_id").distinct().count()
