@@ -8,7 +8,6 @@ from pyspark.sql import types as T
 
 from orderlake.functions.casts import (text_to_double, text_to_int, text_to_utc_timestamp,
                                        wall_clock_as_utc)
-from orderlake.schemas import SILVER_COLUMNS
 
 
 def _as_utc_timestamp(df: DataFrame, name: str) -> Column:
@@ -62,5 +61,3 @@ def conform_uploads(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
         *[F.col(c) for c in (keep or [])],
     )
 
-
-__all__ = ["conform_orders", "conform_uploads", "SILVER_COLUMNS"]

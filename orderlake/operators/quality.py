@@ -8,12 +8,12 @@ adds a group-by on its key below that aggregate, still in the same scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.casts import text_to_double, text_to_int, text_to_utc_timestamp, trimmed
+from orderlake.functions.casts import text_to_double, text_to_int, text_to_utc_timestamp
 
 
 class QualityGateError(RuntimeError):
@@ -31,7 +31,6 @@ class Rule:
     needs: tuple[str, ...]
     violation: Column | None = None
     unique_key: str | None = None
-    messages: tuple[str, str] | None = field(default=None, compare=False)
 
 
 def _status(violations: Column) -> Column:
@@ -222,4 +221,4 @@ def gold_checks(gold: DataFrame) -> DataFrame:
 
 __all__ = ["Rule", "QualityGateError", "quality_report", "quality_gate", "save_report",
            "upload_report", "silver_report", "gold_checks", "upload_row_rules",
-           "upload_contract_rules", "silver_rules", "trimmed"]
+           "upload_contract_rules", "silver_rules"]

@@ -88,7 +88,8 @@ def demand_holdout_predictions(spark: SparkSession, root: str) -> DataFrame:
                     line.predict(F.col("avg_price")).alias("prediction")))
 
 
-def _trained_store(spark: SparkSession, root: str, work: str) -> ModelStore:
+def train_into_store(spark: SparkSession, root: str, work: str) -> ModelStore:
+    """Train the demand model on gold under ``root`` into a store at ``work/models``."""
     models = f"{work}/models"
     train_model(gold_rows(spark, root), models, work)
     return ModelStore(spark, models)
@@ -97,7 +98,7 @@ def _trained_store(spark: SparkSession, root: str, work: str) -> ModelStore:
 def score_gold_products(spark: SparkSession, root: str) -> DataFrame:
     """Predicted demand and residual for every gold product under the trained model."""
     work = run_dir(spark, "score_gold_products")
-    store = _trained_store(spark, root, work)
+    store = train_into_store(spark, root, work)
     line = store.line()
     gold = spark.read.parquet(f"{work}/split")
     pred = line.predict(F.col("avg_price"))
@@ -138,7 +139,7 @@ def price_requests(spark: SparkSession, root: str) -> DataFrame:
 def score_price_requests(spark: SparkSession, root: str) -> DataFrame:
     """Demand predicted by the newest model for each price of every valid request."""
     work = run_dir(spark, "score_price_requests")
-    store = _trained_store(spark, root, work)
+    store = train_into_store(spark, root, work)
     return score_requests(price_requests(spark, root), store)
 
 

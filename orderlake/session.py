@@ -70,15 +70,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/orderlake/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be used with ``os``."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through the Hadoop file system of the session."""
     jvm = spark.sparkContext._jvm
@@ -97,5 +88,4 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
-__all__ = ["build_session", "apply_job_conf", "shared_dir", "run_dir", "local_path",
-           "path_exists", "list_dirs"]
+__all__ = ["build_session", "apply_job_conf", "shared_dir", "run_dir", "path_exists", "list_dirs"]
