@@ -419,3 +419,121 @@ FROM ({_SILVER.replace("FROM order_snapshots", f"FROM ({_LATEST}) AS l")}) AS s
 WHERE order_date IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def _split_of(gold: str) -> str:
+    return f"""
+SELECT product_name, total_quantity, avg_price, total_orders,
+       row_number() OVER (ORDER BY coalesce(md5('42:' || product_name), '~'), product_name NULLS LAST)
+         <= ceil(count(*) OVER () * 0.2) AS is_test
+FROM ({gold}) AS g
+"""
+
+
+def _fit_of(split: str) -> str:
+    """Least squares on the training rows; a constant feature gives slope 0 and the mean label."""
+    return f"""
+SELECT CASE WHEN var_pop(avg_price) = 0 THEN 0.0 ELSE regr_slope(total_quantity, avg_price) END AS slope,
+       CASE WHEN var_pop(avg_price) = 0 THEN avg(total_quantity)
+            ELSE regr_intercept(total_quantity, avg_price) END AS intercept,
+       count(*) AS n_train
+FROM ({split}) AS s WHERE NOT is_test
+"""
+
+
+def _training_run(gold: str) -> str:
+    split = _split_of(gold)
+    return f"""
+WITH s AS ({split}), fit AS ({_fit_of(split)}),
+t AS (SELECT CAST(s.total_quantity AS DOUBLE) AS y, f.intercept + f.slope * s.avg_price AS p
+      FROM s, fit f WHERE s.is_test),
+m AS (SELECT count(*) AS n, avg((y - p) * (y - p)) AS mse, sum((y - p) * (y - p)) AS ss_res,
+             sum((y - (SELECT avg(y) FROM t)) * (y - (SELECT avg(y) FROM t))) AS ss_tot FROM t)
+SELECT 'LinearRegression' AS model_type, slope, intercept, mse,
+       CASE WHEN n <= 1 THEN 0.0 WHEN ss_tot = 0 THEN CASE WHEN ss_res = 0 THEN 1.0 ELSE 0.0 END
+            ELSE 1 - ss_res / ss_tot END AS r2,
+       n_train, n AS n_test
+FROM fit, m
+"""
+
+
+TRAINING_RUN = _training_run(GOLD_FROM_ALL_SNAPSHOTS)
+
+DEDUPLICATED_TRAINING_RUN = _training_run(GOLD_FROM_NEWEST_COPIES)
+
+HOLDOUT_PREDICTIONS = f"""
+WITH s AS ({HOLDOUT_SPLIT}), fit AS ({_fit_of(HOLDOUT_SPLIT)})
+SELECT product_name, avg_price, total_quantity, f.intercept + f.slope * avg_price AS prediction
+FROM s, fit f WHERE s.is_test
+"""
+
+GOLD_SCORES = f"""
+WITH s AS ({HOLDOUT_SPLIT}), fit AS ({_fit_of(HOLDOUT_SPLIT)})
+SELECT product_name, avg_price, total_quantity, f.intercept + f.slope * avg_price AS prediction,
+       total_quantity - (f.intercept + f.slope * avg_price) AS residual
+FROM s, fit f
+"""
+
+# Scoring requests: the first row per request_id, its body checked rule by rule.
+_NUMBERS = "('UBIGINT', 'BIGINT', 'DOUBLE')"
+_REQUESTS = f"""
+WITH first AS (
+  SELECT request_id, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at) AS rn
+    FROM price_requests) AS r WHERE rn = 1),
+j AS (SELECT request_id, body, CASE WHEN json_valid(body) THEN body END::JSON AS js FROM first),
+k AS (
+  SELECT request_id, body, js,
+         coalesce(json_type(js) = 'OBJECT', false) AS is_obj,
+         coalesce(json_exists(js, '$.dataframe_split'), false) AS has_split,
+         coalesce(json_exists(js, '$.dataframe_records'), false) AS has_records,
+         json_extract(js, '$.dataframe_split.columns') AS cols,
+         json_extract(js, '$.dataframe_split.data[*]') AS data_rows,
+         json_extract(js, '$.dataframe_records[*]') AS record_rows,
+         json_extract(js, '$.dataframe_split.data') AS data,
+         json_extract(js, '$.dataframe_records') AS records
+  FROM j),
+r AS (
+  SELECT *, CASE
+    WHEN body IS NULL OR trim(body) = '' THEN 'missing_body'
+    WHEN NOT is_obj THEN 'malformed_json'
+    WHEN has_split = has_records THEN 'unknown_format'
+    WHEN has_split AND NOT coalesce(json_type(cols) = 'ARRAY' AND json_array_length(cols) = 1
+                                    AND json_type(cols, '$[0]') = 'VARCHAR'
+                                    AND json_extract_string(cols, '$[0]') = 'avg_price', false)
+      THEN 'wrong_columns'
+    WHEN NOT has_split AND json_type(records) = 'ARRAY' AND coalesce(list_bool_or(list_transform(
+           record_rows, lambda x: NOT coalesce(json_exists(x, '$.avg_price'), false))), false)
+      THEN 'wrong_columns'
+    WHEN coalesce(CASE WHEN has_split THEN CASE WHEN json_type(data) = 'ARRAY' THEN json_array_length(data) END
+                       ELSE CASE WHEN json_type(records) = 'ARRAY' THEN json_array_length(records) END END, 0) = 0
+      THEN 'empty_data'
+    WHEN has_split AND coalesce(list_bool_or(list_transform(data_rows, lambda x: NOT coalesce(
+           json_type(x) = 'ARRAY' AND json_array_length(x) = 1 AND json_type(x, '$[0]') IN {_NUMBERS},
+           false))), false)
+      THEN 'bad_value'
+    WHEN NOT has_split AND coalesce(list_bool_or(list_transform(record_rows, lambda x: NOT coalesce(
+           json_type(x, '$.avg_price') IN {_NUMBERS}, false))), false)
+      THEN 'bad_value'
+  END AS reason
+  FROM k)
+"""
+
+REJECTED_REQUESTS = f"""{_REQUESTS}
+SELECT request_id, reason FROM r WHERE reason IS NOT NULL
+"""
+
+REQUEST_SCORES = f"""{_REQUESTS},
+fit AS ({_fit_of(HOLDOUT_SPLIT)}),
+prices AS (
+  SELECT request_id,
+         CASE WHEN has_split THEN list_transform(data_rows, lambda x: CAST(json_extract(x, '$[0]') AS DOUBLE))
+              ELSE list_transform(record_rows, lambda x: CAST(json_extract(x, '$.avg_price') AS DOUBLE)) END AS p
+  FROM r WHERE reason IS NULL),
+exploded AS (
+  SELECT request_id, unnest(p) AS avg_price, unnest(generate_series(0, len(p) - 1)) AS position
+  FROM prices)
+SELECT request_id, CAST(position AS INTEGER) AS position, avg_price,
+       f.intercept + f.slope * avg_price AS prediction
+FROM exploded, fit f
+"""
