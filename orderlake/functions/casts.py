@@ -69,5 +69,11 @@ def wall_clock_as_utc(c: Column) -> Column:
 
 
 def snapshot_time(snapshot_id: Column) -> Column:
-    """A 14-digit ``yyyyMMddHHmmss`` snapshot label as a wall-clock timestamp."""
-    return F.to_timestamp_ntz(snapshot_id, F.lit("yyyyMMddHHmmss"))
+    """A 14-digit ``yyyyMMddHHmmss`` snapshot label as a wall-clock timestamp;
+    NULL for a label that is not such a time."""
+    def part(start: int, length: int) -> Column:
+        return F.substring(snapshot_id, start, length).cast("int")
+
+    ts = F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2),
+                                  F.substring(snapshot_id, 13, 2).cast("decimal(8,6)"))
+    return F.when(snapshot_id.rlike(r"^[0-9]{14}$") & (F.substring(snapshot_id, 13, 2) < "60"), ts)
