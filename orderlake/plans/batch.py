@@ -162,8 +162,11 @@ def weekly_product_demand(spark: SparkSession, root: str) -> DataFrame:
     out.  The demand curve over time that the price-only model ignores.
     """
     latest = conform_orders(latest_per_key(bronze_rows(spark, root), "order_id", "snapshot_id"))
-    dated = latest.filter(F.col("order_date").isNotNull()).withColumn(
-        "week", F.to_date(F.date_trunc("week", F.col("order_date"))))
+    # The UTC calendar day of the instant, then back to its Monday; date
+    # arithmetic does not depend on the session time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_micros("order_date") / F.lit(86400000000)).cast("int"))
+    dated = latest.filter(F.col("order_date").isNotNull()).withColumn("_day", day).withColumn(
+        "week", F.date_sub(F.col("_day"), (F.dayofweek("_day") + 5) % 7))
     return dated.groupBy("week", "product_name").agg(
         F.sum("quantity").cast("bigint").alias("units"),
         F.count("order_id").alias("orders"),

@@ -7,8 +7,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every orderlake job relies on.  Times are handled as UTC instants
-# and AQE is left on so shuffles are coalesced and skewed joins split.
+# Defaults of a session built here.  Times display in UTC and AQE is on, so
+# shuffles are coalesced and skewed joins split.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -29,15 +29,23 @@ def build_session(master: str | None = None, app_name: str = "orderlake",
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    apply_job_conf(spark)
+    for key, value in DEFAULT_CONF.items():
+        if key != "spark.ui.enabled":
+            spark.conf.set(key, value)
     return spark
 
 
+# Settings a job needs on whatever session it is given.  The time zone is
+# not among them: every time conversion names UTC explicitly.
+JOB_CONF = {
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+}
+
+
 def apply_job_conf(spark: SparkSession) -> None:
     """Apply the runtime SQL settings the jobs depend on to an existing session."""
-    for key, value in DEFAULT_CONF.items():
-        if key == "spark.ui.enabled":
-            continue
+    for key, value in JOB_CONF.items():
         spark.conf.set(key, value)
 
 
