@@ -23,24 +23,23 @@ def demand_holdout_split(spark: SparkSession, root: str) -> DataFrame:
     return dm.holdout_split(gold_rows(spark, root)).select(*GOLD_COLUMNS, "is_test")
 
 
-def _split_stored(gold: DataFrame, work: str) -> DataFrame:
+def _split_stored(gold: DataFrame, work: str) -> tuple[DataFrame, int]:
     """Split gold and store the split, then check the stored rows, so gold is
-    computed once and fit and evaluation read the same rows."""
+    computed once and fit and evaluation read the same rows.  Returns the
+    stored split and its number of training rows."""
     missing = [c for c in (dm.FEATURE, dm.LABEL) if c not in gold.columns]
     if missing:
         raise dm.TrainingError(f"missing columns: {missing}")
     path = f"{work}/split"
     dm.holdout_split(gold).select(*GOLD_COLUMNS, "is_test").write.mode("overwrite").parquet(path)
     split = gold.sparkSession.read.parquet(path)
-    dm.check_training_input(split)
-    return split
+    return split, int(dm.check_training_input(split)["n_train"])
 
 
-def _fit(split: DataFrame):
-    train = split.filter(~F.col("is_test"))
-    if train.isEmpty():
+def _fit(split: DataFrame, n_train: int):
+    if n_train == 0:
         raise dm.TrainingError("no training row remains after the holdout")
-    return dm.fit_line(train)
+    return dm.fit_line(split.filter(~F.col("is_test")))
 
 
 def train_model(gold: DataFrame, models: str, work: str) -> DataFrame:
@@ -49,16 +48,14 @@ def train_model(gold: DataFrame, models: str, work: str) -> DataFrame:
     Returns the run row: model_type, slope, intercept, mse, r2, n_train, n_test.
     """
     spark = gold.sparkSession
-    split = _split_stored(gold, work)
-    model = _fit(split)
+    split, n_train = _split_stored(gold, work)
+    model = _fit(split, n_train)
     line = dm.Line.of(model)
     test = split.filter(F.col("is_test")).withColumn("prediction", line.predict(F.col(dm.FEATURE)))
-    counts = split.agg(F.count_if(~F.col("is_test")).alias("n_train"),
-                       F.count_if(F.col("is_test")).alias("n_test")).first()
     scores = dm.holdout_metrics(test).first()
     metrics = {"model_type": MODEL_TYPE, "slope": line.slope, "intercept": line.intercept,
                "mse": float(scores["mse"]), "r2": float(scores["r2"]),
-               "n_train": int(counts["n_train"]), "n_test": int(counts["n_test"])}
+               "n_train": n_train, "n_test": int(scores["n"])}
     store = ModelStore(spark, models)
     version = store.save(model, metrics, INPUT_SCHEMA, OUTPUT_SCHEMA)
     return (store.runs().filter(F.col("version") == version)
@@ -81,8 +78,8 @@ def train_deduplicated_demand_model(spark: SparkSession, root: str,
 def demand_holdout_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Predictions for the held-out gold products from the line fitted on the rest."""
     work = run_dir(spark, "demand_holdout_predictions")
-    split = _split_stored(gold_rows(spark, root), work)
-    line = dm.Line.of(_fit(split))
+    split, n_train = _split_stored(gold_rows(spark, root), work)
+    line = dm.Line.of(_fit(split, n_train))
     return (split.filter(F.col("is_test"))
             .select("product_name", "avg_price", "total_quantity",
                     line.predict(F.col("avg_price")).alias("prediction")))
