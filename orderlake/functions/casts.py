@@ -8,7 +8,7 @@ not match becomes NULL; no row is dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # White space removed from both ends of uploaded text fields.
@@ -58,12 +58,22 @@ def text_to_utc_timestamp(c: Column) -> Column:
     return F.when(t.rlike(DATE_TIME_TEXT) & (seconds < 60), ts)
 
 
+# Zone names under which a wall-clock value and its UTC instant coincide.
+_UTC_ZONES = {"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00", "UCT", "Zulu"}
+
+
 def wall_clock_as_utc(c: Column) -> Column:
     """A ``timestamp_ntz`` wall-clock value read as a UTC instant.
 
-    Built from the value's fields so the result does not depend on the
-    session time zone.
+    A cast reads the value in the session time zone, which Spark fixes when
+    the plan is analysed; under UTC that is already the answer.  Otherwise
+    the instant is built from the value's fields with UTC named, so the
+    result never depends on the session time zone.
     """
+    spark = SparkSession.getActiveSession()
+    zone = spark.conf.get("spark.sql.session.timeZone") if spark is not None else None
+    if zone in _UTC_ZONES:
+        return c.cast("timestamp")
     return F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
                             F.date_part(F.lit("SECOND"), c), F.lit("UTC"))
 
