@@ -38,16 +38,15 @@ def snapshot_sequence(bronze: DataFrame) -> DataFrame:
 
 
 def held_by_order(bronze: DataFrame, seq: DataFrame) -> DataFrame:
-    """One row per (order, snapshot) with the snapshot's place.
+    """Bronze rows with their snapshot's place.
 
-    Rows equal in (order_id, snapshot_id) are copies, so one is kept; the
-    dedup aggregates partially, so even a heavily repeated row never gathers
-    in one task.  After it an order has at most one row per snapshot, so the
-    per-order windows that follow are small.  The per-landing table joins by
-    broadcast when AQE finds it small.
+    Bronze holds no row twice and rows equal in (order_id, snapshot_id)
+    would be copies, so an order has at most one row per snapshot and the
+    per-order windows that follow stay small.  The per-landing table joins
+    by broadcast when AQE finds it small, which keeps bronze unshuffled
+    until the windows partition it by order.
     """
-    return (bronze.dropDuplicates(["order_id", "snapshot_id"])
-            .join(seq.select("snapshot_id", "seq", "prev_id", "next_id"), "snapshot_id"))
+    return bronze.join(seq.select("snapshot_id", "seq", "prev_id", "next_id"), "snapshot_id")
 
 
 def order_diffs(bronze: DataFrame) -> DataFrame:

@@ -94,14 +94,12 @@ def deduplicated_product_stats(spark: SparkSession, root: str,
 def product_stats_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Gold statistics as of each snapshot; each order counts once per snapshot.
 
-    Copies of one order within a snapshot are identical rows, so they are
-    collapsed by a partially aggregated group on (snapshot, order, product)
-    before the per-product aggregate; both shuffles spread a hot product
-    over tasks.
+    Bronze holds no row twice and rows equal in (order_id, snapshot_id)
+    would be copies, so an order has one row per snapshot and a single
+    partially aggregated group-by on (snapshot, product) suffices.
     """
     silver = conform_orders(bronze_rows(spark, root), keep=["snapshot_id"])
-    one_per_order = silver.dropDuplicates()
-    return product_stats(one_per_order, ["snapshot_id", "product_name"])
+    return product_stats(silver, ["snapshot_id", "product_name"])
 
 
 def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
