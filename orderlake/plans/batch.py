@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators.aggregates import distinct_groups, product_stats
+from orderlake.operators.aggregates import product_stats
 from orderlake.operators.conform import conform_orders
 from orderlake.operators.dedupe import latest_per_key
 from orderlake.session import run_dir
@@ -103,21 +103,22 @@ def product_stats_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Row counts of source, bronze, silver and gold for one batch run."""
-    source = scan_order_source(spark, root)
-    bronze = bronze_rows(spark, root)
-    silver = conform_orders(bronze)
-    counts = [
-        source.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit("source").alias("table_name"), "n_rows"),
-        bronze.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit("bronze").alias("table_name"), "n_rows"),
-        silver.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit("silver").alias("table_name"), "n_rows"),
-        distinct_groups(silver, "product_name").select(F.lit("gold").alias("table_name"),
-                                                       F.col("n").alias("n_rows")),
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionAll(c)
-    return out
+    """Row counts of source, bronze, silver and gold for one batch run.
+
+    Bronze rows, silver rows and gold groups come from one aggregate over
+    silver (conforming drops no row, and its projection is pruned away for
+    the counts), so bronze is scanned once.
+    """
+    source = scan_order_source(spark, root).agg(F.count(F.lit(1)).alias("n"))
+    silver = silver_rows(spark, root)
+    layers = silver.agg(
+        F.count(F.lit(1)).alias("bronze"), F.count(F.lit(1)).alias("silver"),
+        (F.count_distinct("product_name")
+         + F.coalesce(F.max(F.col("product_name").isNull().cast("int")), F.lit(0))).alias("gold"))
+    rows = F.array(*[F.struct(F.lit(name).alias("table_name"), F.col(name).cast("bigint").alias("n_rows"))
+                     for name in ("bronze", "silver", "gold")])
+    return (source.select(F.lit("source").alias("table_name"), F.col("n").alias("n_rows"))
+            .unionAll(layers.select(F.inline(rows))))
 
 
 def preview(df: DataFrame, n: int, order_by: list[str]) -> DataFrame:
@@ -139,12 +140,16 @@ def preview_gold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def out_of_range_rows(df: DataFrame, column: str, lo, hi) -> DataFrame:
-    """Rows whose ``column`` lies outside ``[lo, hi]``; NULL and NaN count as outside."""
+    """Rows whose ``column`` lies outside ``[lo, hi]``; NULL and NaN count as outside.
+
+    Written as a disjunction of simple comparisons so the scan can push it
+    down and skip row groups whose statistics lie inside the range.
+    """
     c = F.col(column)
-    inside = c.between(lo, hi)
+    outside = c.isNull() | (c < lo) | (c > hi)
     if df.schema[column].dataType.typeName() in ("double", "float"):
-        inside = inside & ~F.isnan(c)
-    return df.filter(~F.coalesce(inside, F.lit(False)))
+        outside = outside | F.isnan(c)
+    return df.filter(outside)
 
 
 def out_of_range_prices(spark: SparkSession, root: str) -> DataFrame:
