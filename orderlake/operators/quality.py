@@ -114,7 +114,7 @@ DECIMAL_10_2_MAX = 99999999.99
 NAME_MAX_LENGTH = 255
 
 
-def _contract_rules(order_id: Column, quantity: Column, price: Column) -> list[Rule]:
+def _constraint_rules(order_id: Column, quantity: Column, price: Column) -> list[Rule]:
     """The source table's declared constraints as rules, in declaration order."""
     return [
         Rule("order_id unique", ("order_id",), unique_key="_order_id"),
@@ -154,14 +154,14 @@ def upload_row_rules() -> list[Rule]:
     ]
 
 
-def upload_contract_rules() -> list[Rule]:
-    return _contract_rules(text_to_int(F.col("order_id")), text_to_int(F.col("quantity")),
+def upload_constraint_rules() -> list[Rule]:
+    return _constraint_rules(text_to_int(F.col("order_id")), text_to_int(F.col("quantity")),
                            text_to_double(F.col("price")))
 
 
 def upload_report(uploads: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
-    """Quality report over raw uploads (every row rule, then the contract rules)."""
-    rules = rules if rules is not None else upload_row_rules() + upload_contract_rules()
+    """Quality report over raw uploads (every row rule, then the source constraints)."""
+    rules = rules if rules is not None else upload_row_rules() + upload_constraint_rules()
     return quality_report(with_order_key(uploads, text_to_int(F.col("order_id"))), rules)
 
 
@@ -174,7 +174,7 @@ def silver_rules() -> list[Rule]:
         Rule("quantity > 0", ("quantity",), _quantity_positive(quantity)),
         Rule("order_id is not null", ("order_id",), order_id.isNull()),
         Rule("timestamp format valid", ("order_date",), F.lit(False)),
-    ] + _contract_rules(order_id, quantity, price)
+    ] + _constraint_rules(order_id, quantity, price)
 
 
 def silver_report(silver: DataFrame) -> DataFrame:
@@ -221,4 +221,4 @@ def gold_checks(gold: DataFrame) -> DataFrame:
 
 __all__ = ["Rule", "QualityGateError", "quality_report", "quality_gate", "save_report",
            "upload_report", "silver_report", "gold_checks", "upload_row_rules",
-           "upload_contract_rules", "silver_rules"]
+           "upload_constraint_rules", "silver_rules"]

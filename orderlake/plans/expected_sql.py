@@ -105,7 +105,7 @@ _UPLOAD_RULES = [
     ("timestamp format valid",
      "count(*) FILTER (WHERE raw_order_date IS NOT NULL AND order_date IS NULL)"),
 ]
-_CONTRACT_RULES = [
+_CONSTRAINT_RULES = [
     ("order_id unique", "count(order_id) - count(DISTINCT order_id)"),
     ("order_id not null", "count(*) FILTER (WHERE order_id IS NULL)"),
     ("customer_name not null", "count(*) FILTER (WHERE customer_name IS NULL)"),
@@ -129,11 +129,11 @@ PRICE_POSITIVE_CHECK = _report(_CONFORMED_UPLOADS, _UPLOAD_RULES[0:1])
 QUANTITY_POSITIVE_CHECK = _report(_CONFORMED_UPLOADS, _UPLOAD_RULES[1:2])
 ORDER_ID_PRESENT_CHECK = _report(_CONFORMED_UPLOADS, _UPLOAD_RULES[2:3])
 TIMESTAMP_VALID_CHECK = _report(_CONFORMED_UPLOADS, _UPLOAD_RULES[3:4])
-SOURCE_CONTRACT_CHECKS = _report(_CONFORMED_UPLOADS, _CONTRACT_RULES)
-UPLOAD_REPORT = _report(_CONFORMED_UPLOADS, _UPLOAD_RULES + _CONTRACT_RULES)
+SOURCE_CONTRACT_CHECKS = _report(_CONFORMED_UPLOADS, _CONSTRAINT_RULES)
+UPLOAD_REPORT = _report(_CONFORMED_UPLOADS, _UPLOAD_RULES + _CONSTRAINT_RULES)
 SILVER_REPORT = _report(
     _SILVER.replace("order_date\nFROM", "order_date, CAST(NULL AS VARCHAR) AS raw_order_date\nFROM"),
-    _UPLOAD_RULES + _CONTRACT_RULES)
+    _UPLOAD_RULES + _CONSTRAINT_RULES)
 
 GOLD_CHECKS = f"""
 WITH g AS ({GOLD_FROM_ALL_SNAPSHOTS}),

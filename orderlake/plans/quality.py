@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.conform import conform_uploads as conform_upload_rows
 from orderlake.operators.quality import (gold_checks, quality_gate, save_report, silver_report,
-                                         upload_contract_rules, upload_report, upload_row_rules)
+                                         upload_constraint_rules, upload_report, upload_row_rules)
 from orderlake.operators.uploads import RAW_COLUMNS, classify_uploads, merge_by_key
 from orderlake.plans.batch import gold_rows, silver_rows
 from orderlake.session import run_dir
@@ -50,7 +50,7 @@ def check_timestamp_valid(spark: SparkSession, root: str) -> DataFrame:
 
 def check_source_contract(spark: SparkSession, root: str) -> DataFrame:
     """Upload rows against the source table's declared constraints."""
-    return upload_report(upload_rows(spark, root), upload_contract_rules())
+    return upload_report(upload_rows(spark, root), upload_constraint_rules())
 
 
 def upload_quality_report(spark: SparkSession, root: str, report: str | None = None) -> DataFrame:
