@@ -24,10 +24,13 @@ def spread(df: DataFrame) -> DataFrame:
     A large input already has many splits and is returned unchanged, so
     the extra shuffle only ever moves a small table.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def with_source_types(df: DataFrame) -> DataFrame:

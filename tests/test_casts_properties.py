@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import re
 from datetime import datetime, timedelta
 
@@ -9,6 +10,7 @@ from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from orderlake.functions.casts import text_to_double, text_to_int, text_to_utc_timestamp
+from orderlake.functions.changes import base64_cents
 
 _WS = " \t\n\r\f\x0b"
 _INT = re.compile(r"[+-]?[0-9]+")
@@ -86,3 +88,15 @@ def test_date_parse_follows_the_rules(spark, values):
             assert r["u"] is None, v
         else:
             assert r["u"] == (want - datetime(1970, 1, 1)) // timedelta(microseconds=1), v
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.integers(-(2 ** 63), 2 ** 63 - 1), min_size=1, max_size=40))
+def test_price_decoding_round_trips(spark, cents):
+    def encode(c):
+        n = max(1, (c.bit_length() + 8) // 8)
+        return base64.b64encode(c.to_bytes(n, "big", signed=True)).decode()
+
+    df = spark.createDataFrame([(encode(c),) for c in cents], "p string")
+    got = [r[0] for r in df.select(base64_cents(F.col("p")).cast("decimal(21,0)")).collect()]
+    assert [int(g) for g in got] == cents
