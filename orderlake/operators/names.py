@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.text import normalized_name
+from orderlake.session import ship_package
 
 
 def name_variants(orders: DataFrame, column: str = "product_name") -> DataFrame:
@@ -15,6 +16,7 @@ def name_variants(orders: DataFrame, column: str = "product_name") -> DataFrame:
     product never gathers in one task); the Python normaliser then runs once
     per distinct spelling, not per order.
     """
+    ship_package(orders.sparkSession)
     spellings = (orders.filter(F.col(column).isNotNull())
                  .groupBy(column).agg(F.count(F.lit(1)).alias("orders")))
     named = spellings.select(normalized_name(F.col(column)).alias("normalized_name"),

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -78,6 +80,33 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/orderlake/{job}/{uuid.uuid4().hex}"
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of ``spark``.
+
+    Jobs that run Python inside tasks (a pandas UDF, a stateful pandas
+    function) pickle references to orderlake functions, so each worker
+    must be able to import the package.  The package's sources are zipped
+    once per application and added with ``addPyFile``, which the driver
+    serves to every executor, like ``--py-files``.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="orderlake-pyfiles-"), "orderlake.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through the Hadoop file system of the session."""
     jvm = spark.sparkContext._jvm
@@ -96,4 +125,5 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
-__all__ = ["build_session", "apply_job_conf", "shared_dir", "run_dir", "path_exists", "list_dirs"]
+__all__ = ["build_session", "apply_job_conf", "shared_dir", "run_dir", "ship_package", "path_exists",
+           "list_dirs"]
