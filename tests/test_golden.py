@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import base64
 import math
+from datetime import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from orderlake.operators.demand import (Line, TrainingError, check_training_inpu
                                         holdout_metrics, holdout_split)
 from orderlake.operators.quality import gold_checks, upload_report
 from orderlake.operators.requests import rejected_requests, request_prices
+from orderlake.operators.snapshots import late_arrivals, order_diffs, order_versions
 from orderlake.operators.uploads import classify_uploads
 
 
@@ -195,3 +198,27 @@ def test_request_rules(spark):
     prices = sorted((r["request_id"], r["position"], r["avg_price"])
                     for r in request_prices(df, ["avg_price"]).collect())
     assert prices == [("ok_records", 0, 500.0), ("ok_split", 0, 50.0), ("ok_split", 1, 100.5)]
+
+
+def test_snapshot_history_by_hand(spark):
+    # Snapshot rows made up for the test: order 1 changes in s3, is missing in
+    # s4 and returns unchanged in s5; order 2 appears in s3 dated before s1.
+    s = ["20260101000000", "20260102000000", "20260103000000", "20260104000000", "20260105000000"]
+    d1, d2 = dt(2026, 1, 1, 0, 0), dt(2025, 12, 31, 12, 0)
+    a = ("C", "P", 1, Decimal("1.00"), d1)
+    b = ("C", "P", 2, Decimal("1.00"), d1)
+    rows = [(s[0], 1, *a), (s[1], 1, *a), (s[2], 1, *b), (s[4], 1, *b),
+            (s[2], 2, "D", "Q", 1, Decimal("2.00"), d2), (s[3], 2, "D", "Q", 1, Decimal("2.00"), d2),
+            (s[4], 3, "E", None, 1, Decimal("3.00"), None)]
+    bronze = spark.createDataFrame(rows, "snapshot_id string, order_id bigint, customer_name string, "
+                                         "product_name string, quantity bigint, price decimal(10,2), "
+                                         "order_date timestamp_ntz")
+    diffs = {r["snapshot_id"]: tuple(r)[1:] for r in order_diffs(bronze).collect()}
+    assert diffs == {s[0]: (1, 1, 0, 0), s[1]: (1, 0, 0, 0), s[2]: (2, 1, 0, 1),
+                     s[3]: (1, 0, 1, 0), s[4]: (2, 2, 1, 0)}
+    versions = sorted(tuple(r) for r in order_versions(bronze).collect())
+    assert versions == [(1, s[0], s[1], 1, Decimal("1.00")), (1, s[2], s[2], 2, Decimal("1.00")),
+                        (1, s[4], s[4], 2, Decimal("1.00")), (2, s[2], s[3], 1, Decimal("2.00")),
+                        (3, s[4], s[4], 1, Decimal("3.00"))]
+    late = [tuple(r) for r in late_arrivals(bronze).collect()]
+    assert late == [(2, d2, s[2], 2)]
