@@ -19,7 +19,7 @@ from orderlake.operators.demand import (Line, TrainingError, check_training_inpu
 from orderlake.operators.quality import gold_checks, upload_report
 from orderlake.operators.requests import rejected_requests, request_prices
 from orderlake.operators.snapshots import late_arrivals, order_diffs, order_versions
-from orderlake.operators.uploads import classify_uploads
+from orderlake.operators.uploads import classify_uploads, merge_by_key
 
 
 def test_product_stats_semantics(spark):
@@ -222,3 +222,20 @@ def test_snapshot_history_by_hand(spark):
                         (3, s[4], s[4], 1, Decimal("3.00"))]
     late = [tuple(r) for r in late_arrivals(bronze).collect()]
     assert late == [(2, d2, s[2], 2)]
+
+
+def test_upload_merge_order(spark):
+    # Upload rows made up for the test: order 7 re-sent in later files.
+    cols = ("order_id int, customer_name string, product_name string, quantity int, price double, "
+            "order_date timestamp, file_name string, line_no int")
+    rows = [(7, "A", "P", 1, 1.0, None, "store_0002/2026-01-05.csv", 9),
+            (7, "A", "P", 2, 1.0, None, "store_0001/2026-01-06.csv", 2),
+            (7, "A", "P", 3, 1.0, None, "store_0001/2026-01-06.csv", 3),
+            (8, "B", "Q", 1, 2.0, None, "store_0001/2026-01-06.csv", 4),
+            (8, "B", "Q", 5, 2.0, None, "store_0009/2026-01-06.csv", 1)]
+    df = spark.createDataFrame(rows, cols)
+    got = {r["order_id"]: r["quantity"] for r in merge_by_key(None, df).collect()}
+    assert got == {7: 3, 8: 5}
+    first, second = df.filter("line_no IN (9, 2)"), df.filter("line_no NOT IN (9, 2)")
+    merged = merge_by_key(merge_by_key(None, second), first)
+    assert {r["order_id"]: r["quantity"] for r in merged.collect()} == got
