@@ -8,6 +8,8 @@ record is never parsed twice.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ UPSERT_OPERATIONS = ("r", "c", "u")
 # Canonical base64: groups of four, with an optional padded final group.
 BASE64_TEXT = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
 
+# 2^64, the modulus of an eight-byte two's-complement integer.
+TWO_POW_64 = Decimal(2 ** 64)
+
 # Variant schema names of JSON numbers.
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
@@ -82,8 +87,10 @@ def base64_cents(text: Column) -> Column:
     n = F.length(raw)
     unsigned = F.conv(hexed, 16, 10).cast("decimal(21,0)")
     negative = F.substring(hexed, 1, 1).isin("8", "9", "A", "B", "C", "D", "E", "F")
-    # 2^(8n) is a power of two, so the double is exact for every n <= 8.
-    modulus = F.pow(F.lit(2.0), n * 8).cast("decimal(21,0)")
+    # 2^(8n): exact as a long up to seven bytes; eight bytes need 2^64 itself
+    # (a double-to-decimal cast would round it through its shortest string).
+    modulus = F.when(n == 8, F.lit(TWO_POW_64).cast("decimal(21,0)")).otherwise(
+        F.pow(F.lit(2), n * 8).cast("long").cast("decimal(21,0)"))
     signed = F.when(negative, unsigned - modulus).otherwise(unsigned)
     return F.when((n >= 1) & (n <= 8), signed.cast("decimal(21,0)"))
 

@@ -94,7 +94,7 @@ def test_date_parse_follows_the_rules(spark, values):
 @given(st.lists(st.integers(-(2 ** 63), 2 ** 63 - 1), min_size=1, max_size=40))
 def test_price_decoding_round_trips(spark, cents):
     def encode(c):
-        n = max(1, (c.bit_length() + 8) // 8)
+        n = max(1, ((c if c >= 0 else ~c).bit_length() + 8) // 8)
         return base64.b64encode(c.to_bytes(n, "big", signed=True)).decode()
 
     df = spark.createDataFrame([(encode(c),) for c in cents], "p string")

@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.functions.changes import decode_price
+from orderlake.functions.changes import base64_cents, decode_price
 from orderlake.operators.aggregates import product_stats
 from orderlake.operators.changes import apply_changes, decode_change_rows, flag_malformed, inspect_events
 from orderlake.operators.conform import conform_uploads
@@ -77,7 +77,7 @@ def test_price_decoding_round_trip(spark):
     cents = [0, 1, -1, 127, 128, -128, -129, 32767, 32768, -32768, 99999999, 2 ** 40 + 7, -(2 ** 40)]
 
     def encode(c):
-        n = max(1, (c.bit_length() + 8) // 8)
+        n = max(1, ((c if c >= 0 else ~c).bit_length() + 8) // 8)
         return base64.b64encode(c.to_bytes(n, "big", signed=True)).decode()
 
     df = spark.createDataFrame([(encode(c), c) for c in cents], "p string, c long")
@@ -239,3 +239,10 @@ def test_upload_merge_order(spark):
     first, second = df.filter("line_no IN (9, 2)"), df.filter("line_no NOT IN (9, 2)")
     merged = merge_by_key(merge_by_key(None, second), first)
     assert {r["order_id"]: r["quantity"] for r in merged.collect()} == got
+
+
+def test_eight_byte_prices_decode_exactly(spark):
+    values = [-(2 ** 55), -(2 ** 63), 2 ** 63 - 1, -1]
+    texts = [base64.b64encode(v.to_bytes(8, "big", signed=True)).decode() for v in values]
+    df = spark.createDataFrame([(t,) for t in texts], "p string")
+    assert [int(r[0]) for r in df.select(base64_cents(F.col("p"))).collect()] == values
