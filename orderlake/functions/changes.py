@@ -58,10 +58,12 @@ def json_type(parsed: Column, path: str) -> Column:
 
 
 def is_json_number(parsed: Column, path: str) -> Column:
+    """True when the field at ``path`` is a JSON number."""
     return F.coalesce(json_type(parsed, path).rlike(_NUMBER_TYPES), F.lit(False))
 
 
 def is_json_text(parsed: Column, path: str) -> Column:
+    """True when the field at ``path`` is a JSON string."""
     return F.coalesce(json_type(parsed, path) == F.lit("STRING"), F.lit(False))
 
 

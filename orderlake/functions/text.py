@@ -26,4 +26,5 @@ def normalize_name(name: str | None) -> str | None:
 
 @F.pandas_udf(T.StringType())
 def normalized_name(names: pd.Series) -> pd.Series:
+    """``normalize_name`` over a batch of names."""
     return names.map(normalize_name, na_action="ignore")

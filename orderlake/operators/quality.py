@@ -155,6 +155,7 @@ def upload_row_rules() -> list[Rule]:
 
 
 def upload_constraint_rules() -> list[Rule]:
+    """The source table's declared constraints, applied to conformed upload text."""
     return _constraint_rules(text_to_int(F.col("order_id")), text_to_int(F.col("quantity")),
                            text_to_double(F.col("price")))
 
@@ -178,6 +179,7 @@ def silver_rules() -> list[Rule]:
 
 
 def silver_report(silver: DataFrame) -> DataFrame:
+    """Quality report over typed silver rows, uniqueness of order_id included."""
     return quality_report(with_order_key(silver, F.col("order_id")), silver_rules())
 
 

@@ -130,6 +130,7 @@ def score_prices(prices: DataFrame, store: ModelStore, version: int | None = Non
 
 
 def price_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Requests received by the scoring endpoint."""
     return read_table(spark, root, "price_requests")
 
 

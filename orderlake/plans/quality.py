@@ -15,6 +15,7 @@ from orderlake.sources.tables import read_table
 
 
 def upload_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Store upload rows as loaded: every field as text."""
     return read_table(spark, root, "order_uploads")
 
 

@@ -14,6 +14,7 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Table ``name`` under ``root`` with its stored schema."""
     return spark.read.parquet(table_path(root, name))
 
 
