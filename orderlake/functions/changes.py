@@ -34,8 +34,19 @@ def payload_text(value: Column) -> Column:
 
 
 def parse_payload(text: Column) -> Column:
-    """The payload as a VARIANT, NULL when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """The payload as the first element of a VARIANT array that ends in the text's hash.
+
+    Spark's parser stops after one complete value, so text behind it would go
+    unnoticed; inside an array it breaks the syntax or shifts the hash.
+    ``payload_value`` takes the payload out again.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def payload_value(parsed: Column, text: Column) -> Column:
+    """The payload ``text`` as parsed by ``parse_payload``, NULL unless it is one complete JSON value."""
+    alone = (F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(text)) & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:
@@ -82,11 +93,12 @@ def is_base64(text: Column) -> Column:
 def base64_cents(text: Column) -> Column:
     """Base64 of a big-endian two's-complement integer, as a decimal(21,0).
 
-    NULL for NULL, non-base64 text, no bytes, or more than eight bytes.
+    Leading bytes that only repeat the sign are dropped first.  NULL for NULL,
+    non-base64 text, no bytes, or more than eight bytes that count.
     """
     raw = F.when(is_base64(text), F.try_to_binary(text, F.lit("base64")))
-    hexed = F.hex(raw)
-    n = F.length(raw)
+    hexed = F.regexp_replace(F.hex(raw), "^((00)+(?=[0-7])|(FF)+(?=[89A-F]))", "")
+    n = (F.length(hexed) / 2).cast("int")
     unsigned = F.conv(hexed, 16, 10).cast("decimal(21,0)")
     negative = F.substring(hexed, 1, 1).isin("8", "9", "A", "B", "C", "D", "E", "F")
     # 2^(8n): exact as a long up to seven bytes; eight bytes need 2^64 itself

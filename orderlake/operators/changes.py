@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.changes import (OPERATIONS, UPSERT_OPERATIONS, decode_price,
                                          has_non_null_field, is_base64, is_json_number,
                                          is_json_object, is_json_text, micros_to_timestamp,
-                                         parse_payload, payload_text)
+                                         parse_payload, payload_text, payload_value)
 from orderlake.operators.sequence import with_next
 from orderlake.schemas import SILVER_COLUMNS
 
@@ -44,13 +44,18 @@ def envelope(records: DataFrame) -> DataFrame:
     # predicates use it.
     parsed = records.select(
         *keep, F.inline(F.array(F.struct(text.alias("_text"),
-                                         parse_payload(text).alias("_v")))))
+                                         parse_payload(text).alias("_parsed")))))
+    parsed = parsed.select(*keep, "_text", F.inline(F.array(F.struct(
+        payload_value(F.col("_parsed"), F.col("_text")).alias("_v")))))
     parsed = parsed.select(*keep, "_v", F.inline(F.array(F.struct(
         is_json_object(F.col("_text"), F.col("_v")).alias("_obj"),
         F.try_variant_get(F.col("_v"), "$", ENVELOPE_TYPE).alias("_e")))))
     v = F.col("_v")
     is_obj = F.col("_obj")
 
+    # The typed extraction turns a number into text, which could pass as base64.
+    price_is_text = is_obj & is_json_text(v, "$.after.price")
+
     def f(name: str):
         return F.when(is_obj, F.col(f"_e.{name}"))
 
@@ -69,7 +74,8 @@ def envelope(records: DataFrame) -> DataFrame:
         f("after.customer_name").alias("after_customer_name"),
         f("after.product_name").alias("after_product_name"),
         f("after.quantity").alias("after_quantity"),
-        f("after.price").alias("after_price"),
+        F.when(price_is_text, F.col("_e.after.price")).alias("after_price"),
+        (is_obj & F.col("_e.after.price").isNotNull() & ~price_is_text).alias("price_not_text"),
         f("after.order_date").alias("after_order_date"),
         f("before.order_id").alias("before_order_id"),
     ).withColumn(
@@ -209,7 +215,7 @@ def quarantine_reasons(records: DataFrame) -> DataFrame:
         .when(op.isNull() | ~op.isin(*OPERATIONS), F.lit("missing_op"))
         .when(upsert & F.col("after_order_id").isNull(), F.lit("missing_image"))
         .when((op == "d") & F.col("before_order_id").isNull(), F.lit("missing_image"))
-        .when(F.col("after_price").isNotNull() & ~is_base64(F.col("after_price")),
+        .when(F.col("price_not_text") | (F.col("after_price").isNotNull() & ~is_base64(F.col("after_price"))),
               F.lit("bad_price")))
     return (env.filter(~F.col("is_tombstone"))
             .select("partition", "offset", "key", "value", reason.alias("reason"))
@@ -224,8 +230,9 @@ def duplicate_deliveries(records: DataFrame) -> DataFrame:
     times never gathers its copies in one task.
     """
     first = F.min(F.struct("timestamp", "partition", "offset"))
+    # Digests stand for key and value, so whole payloads are never shuffled.
     return (records.filter(F.col("key").isNotNull() & F.col("value").isNotNull())
-            .groupBy("key", "value")
+            .groupBy(F.sha2("key", 256).alias("_key"), F.sha2("value", 256).alias("_value"))
             .agg(first.alias("_first"), F.max("timestamp").alias("_last"),
                  F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") >= 2)

@@ -42,19 +42,19 @@ def applicable(df: DataFrame, rules: list[Rule]) -> list[Rule]:
     return [r for r in rules if all(c in df.columns for c in r.needs)]
 
 
-def rule_counts(df: DataFrame, rules: list[Rule]) -> DataFrame:
-    """One row holding each rule's violation count as column ``v<i>``."""
+def rule_counts(df: DataFrame, rules: list[Rule], by: tuple[str, ...] = ()) -> DataFrame:
+    """Each rule's violation count as column ``v<i>``: one row, or one per value of ``by``."""
     row_rules = [(i, r) for i, r in enumerate(rules) if r.unique_key is None]
     keys = sorted({r.unique_key for r in rules if r.unique_key is not None})
     if len(keys) > 1:
         raise ValueError("one uniqueness key per report")
     if not keys:
         aggs = [F.count_if(r.violation).alias(f"v{i}") for i, r in row_rules]
-        return df.agg(*aggs) if aggs else df.sparkSession.range(1).select()
+        return df.groupBy(*by).agg(*aggs) if aggs else df.sparkSession.range(1).select()
     key = keys[0]
     # Per key: its row count and each row rule's violations; the partial
     # aggregate before the shuffle keeps a hot key (or NULL) to one row per task.
-    per_key = df.groupBy(key).agg(
+    per_key = df.groupBy(*by, key).agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.count_if(r.violation).alias(f"v{i}") for i, r in row_rules])
     totals = [F.coalesce(F.sum(f"v{i}"), F.lit(0)).cast("bigint").alias(f"v{i}") for i, _ in row_rules]
@@ -62,23 +62,24 @@ def rule_counts(df: DataFrame, rules: list[Rule]) -> DataFrame:
         if r.unique_key is not None:
             extra = F.when(F.col(key).isNotNull(), F.col("_n") - 1).otherwise(F.lit(0))
             totals.append(F.coalesce(F.sum(extra), F.lit(0)).cast("bigint").alias(f"v{i}"))
-    return per_key.agg(*totals)
+    return per_key.groupBy(*by).agg(*totals)
 
 
-def quality_report(df: DataFrame, rules: list[Rule]) -> DataFrame:
+def quality_report(df: DataFrame, rules: list[Rule], by: tuple[str, ...] = ()) -> DataFrame:
     """``(check_name, status, violations)`` per applicable rule, in rule order.
 
+    With ``by``, each group of rows is judged alone and its key columns lead.
     Every rule runs even when an earlier one fails.
     """
     rules = applicable(df, rules)
     if not rules:
         return df.sparkSession.createDataFrame([], "check_name string, status string, violations bigint")
-    counts = rule_counts(df, rules)
+    counts = rule_counts(df, rules, by)
     rows = F.array(*[F.struct(F.lit(r.name).alias("check_name"),
                               F.col(f"v{i}").cast("bigint").alias("violations"))
                      for i, r in enumerate(rules)])
-    return (counts.select(F.inline(rows))
-            .select("check_name", _status(F.col("violations")).alias("status"), "violations"))
+    return (counts.select(*by, F.inline(rows))
+            .select(*by, "check_name", _status(F.col("violations")).alias("status"), "violations"))
 
 
 def save_report(report: DataFrame, path: str) -> DataFrame:
@@ -160,10 +161,10 @@ def upload_constraint_rules() -> list[Rule]:
                            text_to_double(F.col("price")))
 
 
-def upload_report(uploads: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
-    """Quality report over raw uploads (every row rule, then the source constraints)."""
+def upload_report(uploads: DataFrame, rules: list[Rule] | None = None, by: tuple[str, ...] = ()) -> DataFrame:
+    """Quality report over raw uploads (every row rule, then the source constraints), per group of ``by``."""
     rules = rules if rules is not None else upload_row_rules() + upload_constraint_rules()
-    return quality_report(with_order_key(uploads, text_to_int(F.col("order_id"))), rules)
+    return quality_report(with_order_key(uploads, text_to_int(F.col("order_id"))), rules, by)
 
 
 def silver_rules() -> list[Rule]:

@@ -12,11 +12,12 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.changes import is_json_object
-from orderlake.operators.dedupe import latest_per_key
+from orderlake.functions.changes import is_json_object, parse_payload, payload_value
 
 SPLIT = "dataframe_split"
 RECORDS = "dataframe_records"
+# The order in which rows of one request come first, in batch and stream alike.
+FIRST_BY = ("received_at", "body", "content_type")
 _NUMBER = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
@@ -25,9 +26,12 @@ def _is_number(v):
 
 
 def earliest_per_request(requests: DataFrame) -> DataFrame:
-    """Only the earliest received row of each request_id (retries add nothing)."""
-    ranked = requests.withColumn("_neg_received", -F.unix_micros("received_at"))
-    return latest_per_key(ranked, "request_id", "_neg_received").drop("_neg_received")
+    """Only the earliest received row of each request_id (retries add nothing);
+    of rows received at once, the least body and content type."""
+    first = [c for c in FIRST_BY if c in requests.columns]
+    rest = [c for c in requests.columns if c not in ("request_id", *first)]
+    return (requests.groupBy("request_id").agg(F.min(F.struct(*first, *rest)).alias("_r"))
+            .select("request_id", "_r.*").select(*requests.columns))
 
 
 def parse_requests(requests: DataFrame, input_columns: list[str]) -> DataFrame:
@@ -39,8 +43,9 @@ def parse_requests(requests: DataFrame, input_columns: list[str]) -> DataFrame:
     """
     feature = input_columns[0]
     body = F.col("body")
-    parsed = requests.select("*", F.inline(F.array(F.struct(
-        F.try_parse_json(body).alias("_v")))))
+    parsed = requests.select("*", F.inline(F.array(F.struct(parse_payload(body).alias("_parsed")))))
+    parsed = parsed.select(*requests.columns, F.inline(F.array(F.struct(
+        payload_value(F.col("_parsed"), body).alias("_v")))))
     v = F.col("_v")
     is_obj = is_json_object(body, v)
     has_split = F.try_variant_get(v, f"$.{SPLIT}", "variant").isNotNull()

@@ -42,8 +42,9 @@ def classify_uploads(uploads: DataFrame) -> DataFrame:
 
 
 def upload_file_date(file_name):
-    """The upload day in ``store_NNNN/yyyy-MM-dd.csv``."""
-    return F.to_date(F.regexp_extract(file_name, r"([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$", 1))
+    """The upload day, the ``yyyy-MM-dd`` in the file name; NULL without a valid one."""
+    day = F.regexp_extract(file_name, r"([0-9]{4}-[0-9]{2}-[0-9]{2})[^/]*$", 1)
+    return F.try_to_timestamp(day, F.lit("yyyy-MM-dd")).cast("date")
 
 
 def merge_by_key(current: DataFrame | None, updates: DataFrame) -> DataFrame:

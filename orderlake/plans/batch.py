@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +15,20 @@ from orderlake.session import run_dir
 from orderlake.sources.storage import (append_snapshot, read_snapshot, replace_table,
                                        scan_snapshots, write_counted)
 from orderlake.sources.tables import scan_order_source, table_path
-from orderlake.schemas import SILVER_COLUMNS
+from orderlake.schemas import BRONZE_SCHEMA, SILVER_COLUMNS
 
 log = logging.getLogger(__name__)
 
 # Landing label used when a caller names none: the time the bundled source
-# extract was taken.  Production runs pass the actual landing time.
+# extract was taken.  Scheduled runs pass ``snapshot_label(<landing time>)``.
 DEFAULT_SNAPSHOT_ID = "20260328120000"
 
+
+def snapshot_label(landed: datetime) -> str:
+    """The label of a snapshot landed at ``landed``, as yyyyMMddHHmmss in UTC."""
+    return landed.astimezone(timezone.utc).strftime("%Y%m%d%H%M%S")
+
+
 # Accepted unit-price range for review, inclusive at both ends.
 PRICE_RANGE = (0, 100000)
 
@@ -53,10 +60,11 @@ def ingest_order_snapshot(spark: SparkSession, root: str,
     """Land a full copy of the source table as snapshot ``snapshot_id``.
 
     Earlier snapshots under ``bronze`` stay; the same id landed again
-    replaces its partition.  Returns the landed rows.
+    replaces its partition.  Returns the landed rows, none for an empty source.
     """
     bronze = bronze or run_dir(spark, "bronze")
-    append_snapshot(scan_order_source(spark, root), bronze, snapshot_id)
+    if not append_snapshot(scan_order_source(spark, root), bronze, snapshot_id):
+        return spark.createDataFrame([], BRONZE_SCHEMA)
     return read_snapshot(spark, bronze, snapshot_id)
 
 

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from orderlake.functions.casts import wall_clock_as_utc
 from orderlake.operators import changes as ops
 from orderlake.operators.aggregates import product_stats
-from orderlake.session import list_dirs, run_dir
-from orderlake.sources.tables import read_table, scan_order_source, spread
+from orderlake.session import run_dir, table_versions
+from orderlake.sources.tables import read_table, scan_order_source
 
 
 def change_records(spark: SparkSession, root: str) -> DataFrame:
-    """The change records, spread for parsing when they arrive in few splits."""
-    return spread(read_table(spark, root, "order_change_records"))
+    """The change records as read from the message log."""
+    return read_table(spark, root, "order_change_records")
 
 
 def inspect_change_events(spark: SparkSession, root: str) -> DataFrame:
@@ -49,7 +49,7 @@ def merge_into_history(spark: SparkSession, history: str, records: DataFrame) ->
     from the newest one, so a failed merge leaves the table as it was.
     Returns the new version's rows.
     """
-    versions = sorted(int(v[2:]) for v in list_dirs(spark, history) if v.startswith("v="))
+    versions = table_versions(spark, history)
     stored = spark.read.parquet(f"{history}/v={versions[-1]}") if versions else None
     nxt = (versions[-1] + 1) if versions else 1
     ops.merge_history(stored, ops.history_events(records)).write.mode("overwrite").parquet(

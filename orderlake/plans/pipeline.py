@@ -13,7 +13,8 @@ from orderlake.operators.dedupe import latest_per_key
 from orderlake.operators.quality import QualityGateError, gold_checks, quality_gate
 from orderlake.plans.batch import DEFAULT_SNAPSHOT_ID
 from orderlake.plans.demand import train_model
-from orderlake.session import run_dir
+from orderlake.schemas import BRONZE_SCHEMA
+from orderlake.session import list_dirs, run_dir
 from orderlake.sources.storage import append_snapshot, replace_table, scan_snapshots, write_counted
 from orderlake.sources.tables import scan_order_source, table_path
 
@@ -25,7 +26,8 @@ def run_pipeline(spark: SparkSession, source: DataFrame, bronze_tables: list[str
     """Snapshot -> silver -> gold -> gate -> train, in one application.
 
     ``bronze_tables`` are earlier bronze tables (read, never rewritten); the
-    new snapshot lands under ``work/bronze``.  By default silver keeps every
+    new snapshot lands under ``work/bronze``, where a label replaces the same
+    label of an earlier table.  By default silver keeps every
     snapshot copy of an order, as the batch has always done; ``dedupe=True``
     keeps only the newest copy of each order, which removes the double
     counting of repeated full snapshots.  Gold is written before the gate,
@@ -34,9 +36,11 @@ def run_pipeline(spark: SparkSession, source: DataFrame, bronze_tables: list[str
     """
     landed_root = f"{work}/bronze"
     landed = append_snapshot(source, landed_root, snapshot_id)
-    earlier = scan_snapshots(spark, *bronze_tables).filter(F.col("snapshot_id") != snapshot_id) \
+    # Everything landed under ``work`` counts, also when this run lands nothing.
+    labels = [d.split("=")[1] for d in list_dirs(spark, landed_root) if d.startswith("snapshot_id=")]
+    earlier = scan_snapshots(spark, *bronze_tables).filter(~F.col("snapshot_id").isin(labels)) \
         if bronze_tables else None
-    new = spark.read.parquet(landed_root) if landed else None
+    new = spark.read.schema(BRONZE_SCHEMA).parquet(landed_root) if labels else None
     parts = [p for p in (earlier, new) if p is not None]
     if not parts:
         raise ValueError("bronze is empty")
@@ -56,8 +60,7 @@ def run_pipeline(spark: SparkSession, source: DataFrame, bronze_tables: list[str
         if fail_on_gate:
             raise
     finally:
-        bronze_rows = silver_rows if not dedupe else bronze_count(spark, bronze_tables, landed_root,
-                                                                 snapshot_id, landed)
+        bronze_rows = silver_rows if not dedupe else sum(p.count() for p in parts)
         counts = [("source", landed), ("bronze", bronze_rows), ("silver", silver_rows),
                   ("gold", gold_rows)]
         spark.createDataFrame(counts, "table_name string, n_rows bigint") \
@@ -66,15 +69,6 @@ def run_pipeline(spark: SparkSession, source: DataFrame, bronze_tables: list[str
     return gold
 
 
-def bronze_count(spark: SparkSession, bronze_tables: list[str], landed_root: str,
-                 snapshot_id: str, landed: int) -> int:
-    """Rows in bronze after landing: earlier tables (other labels) plus the new snapshot."""
-    if not bronze_tables:
-        return landed
-    earlier = scan_snapshots(spark, *bronze_tables).filter(F.col("snapshot_id") != snapshot_id)
-    return earlier.count() + landed
-
-
 def order_analytics_run(spark: SparkSession, root: str, snapshot_id: str = DEFAULT_SNAPSHOT_ID,
                         work: str | None = None) -> DataFrame:
     """The whole batch over the source and bronze tables under ``root``."""

@@ -10,7 +10,7 @@ from orderlake.operators.quality import (gold_checks, quality_gate, save_report,
                                          upload_constraint_rules, upload_report, upload_row_rules)
 from orderlake.operators.uploads import RAW_COLUMNS, classify_uploads, merge_by_key
 from orderlake.plans.batch import gold_rows, silver_rows
-from orderlake.session import run_dir
+from orderlake.session import run_dir, table_versions
 from orderlake.sources.tables import read_table
 
 
@@ -70,9 +70,9 @@ def silver_quality_report(spark: SparkSession, root: str, report: str | None = N
 
 def validate_gold(spark: SparkSession, root: str, report: str | None = None) -> DataFrame:
     """The three gold checks in one read of gold; the report is saved and
-    returned.  ``order_analytics_run`` stops before training when one fails."""
+    returned.  When a check fails, the run fails after saving."""
     report = report or run_dir(spark, "gold_quality_report")
-    return save_report(gold_checks(gold_rows(spark, root)), report)
+    return quality_gate(gold_checks(gold_rows(spark, root)), report)
 
 
 def quarantine_upload_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -83,40 +83,82 @@ def quarantine_upload_rows(spark: SparkSession, root: str, out: str | None = Non
     keep their raw text and reason in the quarantine part.
     """
     out = out or run_dir(spark, "upload_screening")
-    classified = classify_uploads(upload_rows(spark, root)).withColumn(
+    return screen_uploads(upload_rows(spark, root), out).select("file_name", "line_no", "reason")
+
+
+def screen_uploads(uploads: DataFrame, out: str) -> DataFrame:
+    """Store upload rows split by outcome under ``out``; returns the rejected ones."""
+    classified = classify_uploads(uploads).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")))
     classified.write.mode("overwrite").partitionBy("outcome").parquet(out)
-    return quarantined_uploads(spark, out).select("file_name", "line_no", "reason")
+    return quarantined_uploads(uploads.sparkSession, out)
+
+
+def _screened(spark: SparkSession, screening: str, outcome: str) -> DataFrame:
+    """One side of a screening run, empty when no row had that outcome."""
+    raw = spark.createDataFrame([], ", ".join(["file_name string", "line_no int", *(f"{c} string" for c in RAW_COLUMNS)]))
+    schema = classify_uploads(raw).withColumn("outcome", F.lit("")).schema
+    return spark.read.schema(schema).parquet(screening).where(F.col("outcome") == outcome)
 
 
 def accepted_uploads(spark: SparkSession, screening: str) -> DataFrame:
     """Accepted, conformed upload rows of a screening run."""
     cols = ["file_name", "line_no", "order_id", "customer_name", "product_name", "quantity",
             "price", "order_date"]
-    return spark.read.parquet(f"{screening}/outcome=accepted").select(*cols)
+    return _screened(spark, screening, "accepted").select(*cols)
 
 
 def quarantined_uploads(spark: SparkSession, screening: str) -> DataFrame:
     """Rejected upload rows of a screening run, raw text and reason."""
     cols = ["file_name", "line_no"] + [f"raw_{c}" for c in RAW_COLUMNS] + ["reason"]
-    return spark.read.parquet(f"{screening}/outcome=rejected").select(*cols)
+    return _screened(spark, screening, "rejected").select(*cols)
 
 
 def merge_uploads_into_orders(spark: SparkSession, root: str, orders: str | None = None,
                               screening: str | None = None) -> DataFrame:
-    """Upsert accepted upload rows into the orders table keyed by order_id."""
+    """Upsert accepted upload rows into the orders table keyed by order_id.
+
+    ``orders`` is a versioned table: matched orders are updated, new ones inserted and
+    all others kept, in a new version that counts only once it is complete.
+    """
     work = run_dir(spark, "upload_merge")
     screening = screening or f"{work}/screening"
     orders = orders or f"{work}/orders"
     quarantine_upload_rows(spark, root, screening)
-    merged = merge_by_key(None, accepted_uploads(spark, screening))
-    merged.write.mode("overwrite").parquet(orders)
-    return spark.read.parquet(orders)
+    return merge_into_orders(spark, orders, accepted_uploads(spark, screening))
+
+
+def merge_into_orders(spark: SparkSession, orders: str, accepted: DataFrame) -> DataFrame:
+    """Merge accepted upload rows into the versioned table ``orders`` and return it."""
+    versions = table_versions(spark, orders)
+    current = spark.read.parquet(f"{orders}/v={versions[-1]}") if versions else None
+    version = f"{orders}/v={versions[-1] + 1 if versions else 1}"
+    merge_by_key(current, accepted).write.mode("overwrite").parquet(version)
+    return spark.read.parquet(version)
 
 
 def load_uploads(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """The gated upload load: save the quality report, fail if a rule failed,
-    otherwise screen the rows and merge the accepted ones."""
+    """Load each store file behind the quality gate; one row per file with what became of it.
+
+    Every rule is judged on each file's rows alone and the reports are saved first.  A
+    file that fails any rule loads nothing.  Rows of the others are screened, the
+    rejected ones quarantined and the rest merged into the orders table under ``work``.
+    """
     work = work or run_dir(spark, "upload_load")
-    quality_gate(upload_report(upload_rows(spark, root)), f"{work}/report")
-    return merge_uploads_into_orders(spark, root, f"{work}/orders", f"{work}/screening")
+    uploads = upload_rows(spark, root)
+    report = save_report(upload_report(uploads, by=("file_name",)), f"{work}/report")
+    files = report.groupBy("file_name").agg(F.count_if(F.col("status") == "FAIL").alias("failed_checks"))
+    loaded = uploads.join(files.where("failed_checks = 0").select("file_name"), "file_name", "left_semi")
+    rejected = screen_uploads(loaded, f"{work}/screening")
+    accepted = accepted_uploads(spark, f"{work}/screening")
+    orders = merge_into_orders(spark, f"{work}/orders", accepted)
+
+    def per_file(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("file_name").agg(F.count("*").alias(name))
+
+    counts = [per_file(accepted, "merged_rows"), per_file(rejected, "rejected_rows"), per_file(orders, "current_orders")]
+    for part in counts:
+        files = files.join(part, "file_name", "left")
+    return files.select(
+        "file_name", F.when(F.col("failed_checks") == 0, "LOADED").otherwise("FAILED").alias("status"), "failed_checks",
+        *(F.coalesce(c, F.lit(0)).alias(c) for c in ("merged_rows", "rejected_rows", "current_orders")))

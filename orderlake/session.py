@@ -42,6 +42,9 @@ def build_session(master: str | None = None, app_name: str = "orderlake",
 JOB_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+    # Stream state lives on disk and may outgrow the executors' memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -68,7 +71,6 @@ def shared_dir(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         path = tempfile.mkdtemp(prefix="orderlake-")
-        spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
@@ -125,5 +127,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def table_versions(spark: SparkSession, table: str) -> list[int]:
+    """Finished versions (``v=<n>`` folders) of a versioned table, ascending.
+
+    A version counts once its write has committed; an interrupted one is ignored."""
+    numbers = sorted(int(v[2:]) for v in list_dirs(spark, table) if v.startswith("v="))
+    return [n for n in numbers if path_exists(spark, f"{table}/v={n}/_SUCCESS")]
+
+
 __all__ = ["build_session", "apply_job_conf", "shared_dir", "run_dir", "ship_package", "path_exists",
-           "list_dirs"]
+           "list_dirs", "table_versions"]

@@ -18,22 +18,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the cluster has
-    cores, before CPU-heavy per-record work such as JSON parsing.
-
-    A large input already has many splits and is returned unchanged, so
-    the extra shuffle only ever moves a small table.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the input as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def with_source_types(df: DataFrame) -> DataFrame:
     """The six order columns in their declared source types, in order."""
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in SOURCE_TYPES.items()])

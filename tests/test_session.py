@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from orderlake import session
-from orderlake.sources.tables import spread
 
 
 def test_run_folders_are_fresh_and_shared(spark):
@@ -24,11 +23,3 @@ def test_package_is_shipped_once(spark):
         return orderlake.__name__
 
     assert spark.range(4).rdd.map(imported_in_worker).collect() == ["orderlake"] * 4
-
-
-def test_spread_only_widens_small_inputs(spark):
-    cores = spark.sparkContext.defaultParallelism
-    small = spark.range(10).coalesce(1)
-    assert spread(small).rdd.getNumPartitions() == cores
-    wide = spark.range(100).repartition(cores * 2)
-    assert spread(wide).rdd.getNumPartitions() == cores * 2
