@@ -125,6 +125,8 @@ def judge_outliers(stats: DataFrame, cutoff: float = CUTOFF, block_rows: int = B
                             columns=["_lang", "_source", *sums])
 
     schema = "_lang string, _source string, " + ", ".join(f"{c} double" for c in sums)
+    # Dealt by block, or the join's partitioning would keep a large group in one task.
+    fit = fit.repartition("_lang", "_source", "block")
     blocks = fit.groupBy("_lang", "_source", "block").applyInPandas(moments, schema)
     groups = stored(blocks.groupBy("_lang", "_source").agg(*(F.sum(c).alias(c) for c in sums)), "quality")
     prior = groups.groupBy("_lang").agg(*(F.sum(c).alias(f"p_{c}") for c in sums))
