@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,8 @@ END_ID = 1
 DIMENSIONS = 4
 BITS = 15
 SLOTS = 1024
+# Marks that may close a word.  The tokenizer's special tokens end in none of them.
+MARKS = ".,;:!?#*$%&()"
 
 
 def hilbert_places(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -63,6 +67,18 @@ def curve_places(documents: list[np.ndarray]) -> np.ndarray:
     return hilbert_places(np.minimum((unit * (1 << BITS)).astype(np.int64), (1 << BITS) - 1))
 
 
+def word_parts(word: str) -> tuple[str, str]:
+    """``word`` as a stem and its closing marks, which the tokenizer encodes apart.
+
+    A stem of ASCII letters is lowered, as the tokenizer does.  Far fewer stems than
+    words differ.  Words ending in letters beyond Cyrillic stay whole.
+    """
+    stem = word.rstrip(MARKS)
+    if not stem[-1:].lower().isalnum() or stem[-1] > "\u052f":
+        return word, ""
+    return stem.lower() if stem.isascii() and stem.isalpha() else stem, word[len(stem):]
+
+
 def tokenised(docs: DataFrame, tokenizer: str, keep: list[str] | None = None) -> DataFrame:
     """``docs`` with ``ids`` (16-bit little-endian token ids, END_ID last) and ``curve``.
 
@@ -83,11 +99,13 @@ def tokenised(docs: DataFrame, tokenizer: str, keep: list[str] | None = None) ->
             if len(known) > 400_000:
                 known.clear()
             words = [(t or "").replace("\n", " ").split(" ") for t in texts]
-            fresh = list(set().union(*words) - known.keys())
-            for at in range(0, len(fresh), 1000):
-                part = fresh[at:at + 1000]
-                for word, found in zip(part, model.encode_batch_fast(part, add_special_tokens=False)):
-                    known[word] = np.array(found.ids, "<u2").tobytes()
+            fresh = {w: word_parts(w) for w in set().union(*words) if w not in known}
+            parts = [p for p in set(chain.from_iterable(fresh.values())) if p not in known]
+            for at in range(0, len(parts), 1000):
+                some = parts[at:at + 1000]
+                for part, found in zip(some, model.encode_batch_fast(some, add_special_tokens=False)):
+                    known[part] = pack(f"<{len(found.ids)}H", *found.ids)
+            known.update((w, known[stem] + known[marks]) for w, (stem, marks) in fresh.items())
             ids = [b"".join(map(known.__getitem__, w)) + end for w in words]
             return [ids, curve_places([np.frombuffer(i, "<u2") for i in ids])]
 
@@ -138,7 +156,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE) -> Dat
     schema = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
     names = [f.split()[0] for f in schema.split(", ")]
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 40
 
         def documents():
@@ -157,7 +175,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE) -> Dat
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
     kinds = [pa.binary() if n == "ids" else pa.int64() for n in names]
-    return ranged.select(F.col("doc_id").cast("long"), "ids").mapInArrow(pack, schema)
+    return ranged.select(F.col("doc_id").cast("long"), "ids").mapInArrow(lay_out, schema)
 
 
 def default_tokenizer() -> str:
