@@ -80,9 +80,16 @@ def rejected_requests(requests: DataFrame, input_columns: list[str]) -> DataFram
             .filter(F.col("reason").isNotNull()).select("request_id", "reason"))
 
 
-def request_prices(requests: DataFrame, input_columns: list[str]) -> DataFrame:
-    """One row per price of each scorable request: request_id, position, avg_price."""
-    ok = parse_requests(requests, input_columns).filter(F.col("reason").isNull())
-    return ok.select("request_id", F.posexplode("prices").alias("position", "_p")).select(
+def request_prices(requests: DataFrame, input_columns: list[str], keep_rejected: bool = False) -> DataFrame:
+    """One row per price of each scorable request: request_id, position, avg_price.
+
+    With ``keep_rejected``, a request that cannot be scored gives one row
+    without position and price."""
+    parsed = parse_requests(requests, input_columns)
+    if keep_rejected:
+        prices = F.posexplode_outer(F.when(F.col("reason").isNull(), F.col("prices")))
+    else:
+        parsed, prices = parsed.filter(F.col("reason").isNull()), F.posexplode("prices")
+    return parsed.select("request_id", prices.alias("position", "_p")).select(
         "request_id", F.col("position").cast("int").alias("position"),
         F.try_variant_get("_p", "$", "double").alias(input_columns[0]))

@@ -50,39 +50,28 @@ def held_by_order(bronze: DataFrame, seq: DataFrame) -> DataFrame:
 
 
 def order_diffs(bronze: DataFrame) -> DataFrame:
-    """Per snapshot: rows, and orders new, removed and changed since the previous one."""
-    seq = snapshot_sequence(bronze)
-    held = held_by_order(bronze, seq)
-    w = Window.partitionBy("order_id").orderBy("seq")
-    lagged = held.select(
-        "snapshot_id", "prev_id", "next_id", *VALUE_COLUMNS,
-        F.lag("snapshot_id").over(w).alias("_held_before"),
-        F.lead("snapshot_id").over(w).alias("_held_after"),
-        *[F.lag(c).over(w).alias(f"_p_{c}") for c in VALUE_COLUMNS])
-    in_prev = F.coalesce(F.col("_held_before") == F.col("prev_id"), F.lit(False))
-    in_next = F.coalesce(F.col("_held_after") == F.col("next_id"), F.lit(False))
-    flags = lagged.select(
-        "snapshot_id", "next_id",
-        (~in_prev).alias("is_new"),
-        (in_prev & ~same_values("", "_p_")).alias("is_changed"),
-        (F.col("next_id").isNotNull() & ~in_next).alias("is_removed_next"))
-    # One partially aggregated pass gives both the counts of a snapshot and
-    # the removals it causes in the next one.
-    per = flags.select(
-        F.explode(F.array(
-            F.struct(F.col("snapshot_id").alias("sid"), F.col("is_new").cast("int").alias("n"),
-                     F.col("is_changed").cast("int").alias("c"), F.lit(0).alias("r")),
-            F.struct(F.col("next_id").alias("sid"), F.lit(0).alias("n"), F.lit(0).alias("c"),
-                     F.col("is_removed_next").cast("int").alias("r")))).alias("x"))
-    counts = (per.filter(F.col("x.sid").isNotNull())
-              .groupBy(F.col("x.sid").alias("snapshot_id"))
-              .agg(F.sum("x.n").alias("new_orders"), F.sum("x.c").alias("changed_orders"),
-                   F.sum("x.r").alias("removed_orders")))
-    return (seq.select("snapshot_id", "rows").join(counts, "snapshot_id", "left")
-            .select("snapshot_id", "rows",
-                    F.coalesce("new_orders", F.lit(0)).cast("bigint").alias("new_orders"),
-                    F.coalesce("removed_orders", F.lit(0)).cast("bigint").alias("removed_orders"),
-                    F.coalesce("changed_orders", F.lit(0)).cast("bigint").alias("changed_orders")))
+    """Per snapshot: rows, and orders new, removed and changed since the previous one.
+
+    Bronze is read once.  Each row looks up the snapshot that held its order
+    before; rows are then counted per pair of snapshots, and all else follows
+    from those few counts.
+    """
+    w = Window.partitionBy("order_id").orderBy("snapshot_id")
+    lagged = bronze.select("snapshot_id", *VALUE_COLUMNS, F.lag("snapshot_id").over(w).alias("before"),
+                           *[F.lag(c).over(w).alias(f"_p_{c}") for c in VALUE_COLUMNS])
+    pairs = lagged.groupBy("snapshot_id", "before").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(~same_values("", "_p_")).alias("changed"))
+    # If any order was also in the previous snapshot, that is the newest one held before.
+    newest = F.max(F.when(F.col("before") < F.col("snapshot_id"), F.struct("before", "n", "changed")))
+    per = pairs.groupBy("snapshot_id").agg(F.sum("n").alias("rows"), newest.alias("last"))
+    landings = Window.orderBy("snapshot_id")
+    per = per.select("snapshot_id", "rows", "last", F.lag("rows", 1, 0).over(landings).alias("rows_before"),
+                     F.lag("snapshot_id").over(landings).alias("previous"))
+    follows = F.col("last.before") == F.col("previous")
+    stayed = F.when(follows, F.col("last.n")).otherwise(0)
+    return per.select("snapshot_id", "rows", (F.col("rows") - stayed).alias("new_orders"),
+                      (F.col("rows_before") - stayed).alias("removed_orders"),
+                      F.when(follows, F.col("last.changed")).otherwise(0).alias("changed_orders"))
 
 
 def order_versions(bronze: DataFrame) -> DataFrame:

@@ -18,21 +18,28 @@ INPUT_SCHEMA = [{"name": dm.FEATURE, "type": "double"}]
 OUTPUT_SCHEMA = [{"name": "prediction", "type": "double"}]
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def demand_holdout_split(spark: SparkSession, root: str) -> DataFrame:
-    """Gold rows marked training or test by the seeded, size-exact 80/20 holdout."""
-    return dm.holdout_split(gold_rows(spark, root)).select(*GOLD_COLUMNS, "is_test")
+    """Gold rows marked training or test by the seeded, size-exact 80/20 holdout.
+
+    The split reads its input twice, so gold is stored first."""
+    gold = _stored(gold_rows(spark, root), f"{run_dir(spark, 'demand_holdout_split')}/gold")
+    return dm.holdout_split(gold).select(*GOLD_COLUMNS, "is_test")
 
 
 def _split_stored(gold: DataFrame, work: str) -> tuple[DataFrame, int]:
-    """Split gold and store the split, then check the stored rows, so gold is
-    computed once and fit and evaluation read the same rows.  Returns the
-    stored split and its number of training rows."""
+    """Store gold, split it and store the split, so gold is computed once and
+    fit and evaluation read the same rows.  Returns the stored split and its
+    number of training rows."""
     missing = [c for c in (dm.FEATURE, dm.LABEL) if c not in gold.columns]
     if missing:
         raise dm.TrainingError(f"missing columns: {missing}")
-    path = f"{work}/split"
-    dm.holdout_split(gold).select(*GOLD_COLUMNS, "is_test").write.mode("overwrite").parquet(path)
-    split = gold.sparkSession.read.parquet(path)
+    gold = _stored(gold, f"{work}/gold")
+    split = _stored(dm.holdout_split(gold).select(*GOLD_COLUMNS, "is_test"), f"{work}/split")
     return split, int(dm.check_training_input(split)["n_train"])
 
 

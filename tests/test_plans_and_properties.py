@@ -11,7 +11,7 @@ from orderlake.operators.dedupe import latest_per_key
 from orderlake.operators.demand import holdout_split
 from orderlake.operators.quality import upload_report
 from orderlake.operators.sequence import with_next
-from orderlake.plans import batch, changes, history, quality
+from orderlake.plans import batch, changes, demand, history, quality
 from tests.compare import diff, rows_of_spark
 
 
@@ -114,3 +114,9 @@ def test_next_value_with_a_hot_key(spark):
 def test_reconcile_lists_each_order_once(spark, sf001):
     out = history.reconcile_snapshot_with_source(spark, sf001)
     assert out.count() == out.select("order_id").distinct().count()
+
+
+def test_bronze_is_scanned_once(spark, sf001):
+    assert _plan(history.snapshot_order_diff(spark, sf001)).count("FileScan") == 1
+    # The split reads stored gold only.
+    assert not any("order_snapshots" in f for f in demand.demand_holdout_split(spark, sf001).inputFiles())
