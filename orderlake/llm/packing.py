@@ -9,7 +9,8 @@ mostly holds related texts.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import chain
 from struct import pack
 
@@ -27,6 +28,8 @@ BITS = 15
 SLOTS = 1024
 # Marks that may close a word.  The tokenizer's special tokens end in none of them.
 MARKS = ".,;:!?#*$%&()"
+# Words a Python worker remembers, about 200 bytes each.
+KNOWN_WORDS = 1_000_000
 
 
 def hilbert_places(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -79,37 +82,48 @@ def word_parts(word: str) -> tuple[str, str]:
     return stem.lower() if stem.isascii() and stem.isalpha() else stem, word[len(stem):]
 
 
-def tokenised(docs: DataFrame, tokenizer: str, keep: list[str] | None = None) -> DataFrame:
-    """``docs`` with ``ids`` (16-bit little-endian token ids, END_ID last) and ``curve``.
+@cache
+def word_encoder(tokenizer: str) -> Callable[[list], list[bytes]]:
+    """The function from a list of texts to their 16-bit little-endian token ids.
 
     The tokenizer splits at white space before anything else, so words are encoded
-    one by one and remembered; a long text never becomes one large encoding.
+    one by one and remembered; a long text never becomes one large encoding.  A
+    Python worker keeps the words it knows from one task to the next.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    model = Tokenizer.from_file(tokenizer)
+    if model.get_vocab_size() > 1 << 16:
+        raise ValueError("token ids must fit in 16 bits")
+    known: dict[str, bytes] = {}
+
+    def encode(texts: list) -> list[bytes]:
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+        words = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        fresh = {w: word_parts(w) for w in set().union(*words) if w not in known}
+        parts = [p for p in set(chain.from_iterable(fresh.values())) if p not in known]
+        for at in range(0, len(parts), 1000):
+            some = parts[at:at + 1000]
+            for part, found in zip(some, model.encode_batch_fast(some, add_special_tokens=False)):
+                known[part] = pack(f"<{len(found.ids)}H", *found.ids)
+        known.update((w, known[stem] + known[marks]) for w, (stem, marks) in fresh.items())
+        return [b"".join(map(known.__getitem__, w)) for w in words]
+
+    return encode
+
+
+def tokenised(docs: DataFrame, tokenizer: str, keep: list[str] | None = None) -> DataFrame:
+    """``docs`` with ``ids`` (16-bit little-endian token ids, END_ID last) and ``curve``."""
     def build():
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        model = Tokenizer.from_file(tokenizer)
-        if model.get_vocab_size() > 1 << 16:
-            raise ValueError("token ids must fit in 16 bits")
-        known: dict[str, bytes] = {}
-        end = np.array([END_ID], "<u2").tobytes()
-
-        def encode(texts: list) -> list:
-            if len(known) > 400_000:
-                known.clear()
-            words = [(t or "").replace("\n", " ").split(" ") for t in texts]
-            fresh = {w: word_parts(w) for w in set().union(*words) if w not in known}
-            parts = [p for p in set(chain.from_iterable(fresh.values())) if p not in known]
-            for at in range(0, len(parts), 1000):
-                some = parts[at:at + 1000]
-                for part, found in zip(some, model.encode_batch_fast(some, add_special_tokens=False)):
-                    known[part] = pack(f"<{len(found.ids)}H", *found.ids)
-            known.update((w, known[stem] + known[marks]) for w, (stem, marks) in fresh.items())
-            ids = [b"".join(map(known.__getitem__, w)) + end for w in words]
+        encode, end = word_encoder(tokenizer), pack("<H", END_ID)
+
+        def place(texts: list) -> list:
+            ids = [i + end for i in encode(texts)]
             return [ids, curve_places([np.frombuffer(i, "<u2") for i in ids])]
 
-        return encode
+        return place
 
     return with_text_columns(docs, "ids binary, curve long", build, keep=keep)
 
