@@ -2,8 +2,9 @@
 
 Words become templates: numbers, capitalised words and units turn into typed
 placeholders.  Windows of template words are matched by hash against those of
-the benchmark.  A match counts when enough of an item's windows lie on one
-alignment and each value of the item maps to a single value in the document.
+the benchmark, and so are windows of the bare lower-case words, which a copy in
+other letter case shares.  A match counts when enough of an item's windows lie on
+one alignment and each value of the item maps to a single value in the document.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter, defaultdict
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -38,13 +40,21 @@ def canonical(word: str) -> str:
     return "<name>" if bare[:1].isupper() and not bare.isupper() else bare.lower()
 
 
+def bare(word: str) -> str:
+    return EDGES.sub("", word).lower()
+
+
 class Codes(dict):
-    """Word -> 64-bit code of its template form, the lowest two bits naming the kind of placeholder."""
+    """Word -> 64-bit code of its form, the lowest two bits naming the kind of placeholder."""
+
+    def __init__(self, form: Callable[[str], str]):
+        super().__init__()
+        self.form = form
 
     def __missing__(self, word: str) -> int:
         if len(self) > 500_000:
             self.clear()
-        form = canonical(word)
+        form = self.form(word)
         data = form.encode("utf-8", "replace")
         code = (zlib.crc32(data) << 32 | zlib.crc32(data[::-1] + b"#")) & ~3 | PLACES.get(form, 0)
         self[word] = code
@@ -64,10 +74,6 @@ def window_hashes(codes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray
     return total, 2 * (literal[width:] - literal[:-width]) >= width
 
 
-def bare(word: str) -> str:
-    return EDGES.sub("", word).lower()
-
-
 def consistent(item: list[str], words: list[str], shift: int) -> float:
     """Share of the item's slots whose value maps to one value, aligned at ``shift``."""
     maps: dict[str, Counter] = defaultdict(Counter)
@@ -80,33 +86,34 @@ def consistent(item: list[str], words: list[str], shift: int) -> float:
 
 def leak_finder(items: list[tuple[int, str]], least: float, slots: float):
     """The function from a text to its leaked items: (item_id, share of windows matched, slot consistency, first word)."""
-    codes = Codes()
+    forms = Codes(canonical), Codes(bare)
     texts = {key: (text or "").split() for key, text in items}
-    index: dict[int, dict[int, list]] = defaultdict(lambda: defaultdict(list))
+    index: dict[tuple[int, int], dict[int, list]] = defaultdict(lambda: defaultdict(list))
     sizes = {}
     for key, words in texts.items():
         width = min(WINDOW, len(words))
         if width < 3:
             continue
-        hashes, literal = window_hashes(np.array([codes[w] for w in words], np.uint64), width)
+        (hashes, literal), (plain, _) = (window_hashes(np.array([codes[w] for w in words], np.uint64), width)
+                                         for codes in forms)
         sizes[key] = max(1, int(literal.sum()))
-        for at in np.flatnonzero(literal):
-            index[width][int(hashes[at])].append((key, int(at)))
-    known = {width: np.array(sorted(of), np.uint64) for width, of in index.items()}
+        for form, own in enumerate((hashes, plain)):
+            for at in np.flatnonzero(literal):
+                index[form, width][int(own[at])].append((key, int(at)))
     marks = {}
-    for width, hashes in known.items():
-        marks[width] = np.zeros(1 << 20, bool)
-        marks[width][hashes >> np.uint64(44)] = True
+    for kind, known in index.items():
+        marks[kind] = np.zeros(1 << 20, bool)
+        marks[kind][np.array(list(known), np.uint64) >> np.uint64(44)] = True
 
     def find(text: str | None) -> list[tuple]:
         words = (text or "").split()
-        of = np.fromiter((codes[w] for w in words), np.uint64, len(words))
+        of = [np.fromiter(map(codes.__getitem__, words), np.uint64, len(words)) for codes in forms]
         places: dict[tuple[int, int], set[int]] = defaultdict(set)
-        for width, hashes in known.items():
-            own, _ = window_hashes(of, width)
-            maybe = np.flatnonzero(marks[width][own >> np.uint64(44)])
+        for (form, width), known in index.items():
+            own, _ = window_hashes(of[form], width)
+            maybe = np.flatnonzero(marks[form, width][own >> np.uint64(44)])
             for at in maybe:
-                for key, place in index[width].get(int(own[at]), ()):
+                for key, place in known.get(int(own[at]), ()):
                     places[key, int(at) - place].add(place)
         # An inserted or lost word moves the alignment: shares of near shifts add up.
         best: dict[int, tuple] = {}
