@@ -3,16 +3,16 @@
 Words become templates: numbers, capitalised words and units turn into typed
 placeholders.  Windows of template words are matched by hash against those of
 the benchmark, and so are windows of the bare lower-case words, which a copy in
-other letter case shares.  A match counts when enough of an item's windows lie on
-one alignment and each value of the item maps to a single value in the document.
+other letter case shares.  Windows made up mostly of placeholders say little as
+templates and match by their words only.  A match counts when enough of an item's
+windows lie on one alignment and each value of the item maps to a single value in
+the document.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
 from collections import Counter, defaultdict
-from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -30,9 +30,13 @@ PLACES = {"<number>": 1, "<name>": 2, "<unit>": 3}
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+def trimmed(word: str) -> str:
+    return word if word.isalnum() else EDGES.sub("", word)
+
+
 def canonical(word: str) -> str:
     """A word's template form: a typed placeholder, or the bare lower-case word."""
-    bare = EDGES.sub("", word)
+    bare = trimmed(word)
     if NUMBER.match(bare):
         return "<number>"
     if bare.lower() in UNITS:
@@ -41,37 +45,50 @@ def canonical(word: str) -> str:
 
 
 def bare(word: str) -> str:
-    return EDGES.sub("", word).lower()
+    return trimmed(word).lower()
 
 
 class Codes(dict):
-    """Word -> 64-bit code of its form, the lowest two bits naming the kind of placeholder."""
+    """Word -> number of its template form (upper half) and of its bare form (lower half).
+
+    Forms are numbered in ``words``, those of the benchmark; placeholders come first.
+    Any other form is 0, as no window with it can match.
+    """
 
-    def __init__(self, form: Callable[[str], str]):
+    def __init__(self, words: set[str]):
         super().__init__()
-        self.form = form
+        self.numbers = dict(PLACES)
+        for word in sorted(words):
+            for form in (canonical(word), bare(word)):
+                self.numbers.setdefault(form, len(self.numbers) + 1)
 
     def __missing__(self, word: str) -> int:
         if len(self) > 500_000:
             self.clear()
-        form = self.form(word)
-        data = form.encode("utf-8", "replace")
-        code = (zlib.crc32(data) << 32 | zlib.crc32(data[::-1] + b"#")) & ~3 | PLACES.get(form, 0)
-        self[word] = code
+        self[word] = code = self.numbers.get(canonical(word), 0) << 32 | self.numbers.get(bare(word), 0)
         return code
 
+    def forms(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the words' template forms and of their bare forms."""
+        both = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+        return both >> np.uint64(32), both & np.uint64(0xFFFFFFFF)
+
 
 def window_hashes(codes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each window of ``width`` codes, and whether at least half of its words are literal."""
-    n = len(codes) - width + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, bool)
-    total = np.zeros(n, np.uint64)
-    for k in range(width):
-        total = (total ^ codes[k:k + n]) * STEP
+    """Places and hashes of the windows of ``width`` codes that hold no 0."""
+    gaps = np.concatenate([[0], np.cumsum(codes == 0)])
+    at = np.flatnonzero(gaps[width:] == gaps[:-width])
+    total = np.zeros(len(at), np.uint64)
+    for k in range(width if len(at) else 0):
+        total = (total ^ codes[at + k]) * STEP
         total ^= total >> np.uint64(29)
-    literal = np.concatenate([[0], np.cumsum((codes & np.uint64(3)) == 0)])
-    return total, 2 * (literal[width:] - literal[:-width]) >= width
+    return at, total
+
+
+def telling_windows(codes: np.ndarray, width: int) -> set[int]:
+    """Places of the windows of which at least half of the words are literal."""
+    literal = np.concatenate([[0], np.cumsum(codes > len(PLACES))])
+    return set(np.flatnonzero(2 * (literal[width:] - literal[:-width]) >= width).tolist())
 
 
 def consistent(item: list[str], words: list[str], shift: int) -> float:
@@ -86,51 +103,58 @@ def consistent(item: list[str], words: list[str], shift: int) -> float:
 
 def leak_finder(items: list[tuple[int, str]], least: float, slots: float):
     """The function from a text to its leaked items: (item_id, share of windows matched, slot consistency, first word)."""
-    forms = Codes(canonical), Codes(bare)
     texts = {key: (text or "").split() for key, text in items}
+    codes = Codes({word for words in texts.values() for word in words})
     index: dict[tuple[int, int], dict[int, list]] = defaultdict(lambda: defaultdict(list))
-    sizes = {}
+    telling, sizes = {}, {}
     for key, words in texts.items():
         width = min(WINDOW, len(words))
         if width < 3:
             continue
-        (hashes, literal), (plain, _) = (window_hashes(np.array([codes[w] for w in words], np.uint64), width)
-                                         for codes in forms)
-        sizes[key] = max(1, int(literal.sum()))
-        for form, own in enumerate((hashes, plain)):
-            for at in np.flatnonzero(literal):
-                index[form, width][int(own[at])].append((key, int(at)))
+        forms = codes.forms(words)
+        telling[key], sizes[key] = telling_windows(forms[0], width), len(words) - width + 1
+        for form, of in enumerate(forms):
+            for at, code in zip(*(x.tolist() for x in window_hashes(of, width))):
+                if form or at in telling[key]:
+                    index[form, width][code].append((key, at))
     marks = {}
     for kind, known in index.items():
         marks[kind] = np.zeros(1 << 20, bool)
         marks[kind][np.array(list(known), np.uint64) >> np.uint64(44)] = True
 
+    def share_of(key: int, matched: set[int]) -> float:
+        """Matched share of the item's telling windows or of all its windows, whichever is more."""
+        return max(len(matched & telling[key]) / max(1, len(telling[key])), len(matched) / sizes[key])
+
     def find(text: str | None) -> list[tuple]:
         words = (text or "").split()
-        of = [np.fromiter(map(codes.__getitem__, words), np.uint64, len(words)) for codes in forms]
-        places: dict[tuple[int, int], set[int]] = defaultdict(set)
+        of = codes.forms(words)
+        places: dict[tuple[int, int], tuple[set[int], set[int]]] = defaultdict(lambda: (set(), set()))
         for (form, width), known in index.items():
-            own, _ = window_hashes(of[form], width)
-            maybe = np.flatnonzero(marks[form, width][own >> np.uint64(44)])
-            for at in maybe:
-                for key, place in known.get(int(own[at]), ()):
-                    places[key, int(at) - place].add(place)
+            at, own = window_hashes(of[form], width)
+            maybe = marks[form, width][own >> np.uint64(44)]
+            for start, code in zip(at[maybe].tolist(), own[maybe].tolist()):
+                for key, place in known.get(code, ()):
+                    places[key, start - place][form].add(place)
         # An inserted or lost word moves the alignment: shares of near shifts add up.
         best: dict[int, tuple] = {}
         by_item: dict[int, list] = defaultdict(list)
-        for (key, shift), matched in places.items():
-            by_item[key].append((shift, matched))
+        for (key, shift), (alike, same) in places.items():
+            by_item[key].append((shift, alike | same, same))
         for key, shifts in by_item.items():
             shifts.sort(key=lambda s: s[0])
-            for i, (shift, matched) in enumerate(shifts):
-                joint, slack = set(matched), max(2, len(texts[key]) // 10)
-                for other, more in shifts[i + 1:]:
+            for i, (shift, matched, same) in enumerate(shifts):
+                joint, exact, slack = set(matched), set(same), max(2, len(texts[key]) // 10)
+                for other, more, more_same in shifts[i + 1:]:
                     if other - shift > slack:
                         break
                     joint |= more
-                share = len(joint) / sizes[key]
+                    exact |= more_same
+                share = share_of(key, joint)
                 if share >= least and share > best.get(key, (0, 0))[1]:
-                    fit = consistent(texts[key], words, max(shifts[i:], key=lambda s: (s[0] - shift <= slack) * len(s[1]))[0])
+                    # In a copy of the words themselves each value stands for itself.
+                    fit = 1.0 if share_of(key, exact) >= least else consistent(
+                        texts[key], words, max(shifts[i:], key=lambda s: (s[0] - shift <= slack) * len(s[1]))[0])
                     if fit >= slots:
                         best[key] = (key, share, fit, shift)
         return sorted(best.values())
@@ -142,7 +166,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, slots:
                block_windows: int = BLOCK_WINDOWS, keep: list[str] | None = None) -> DataFrame:
     """``docs`` with ``leaks``: the benchmark items each text holds.
 
-    ``least`` is the share of an item's template windows that must match, ``slots`` the
+    ``least`` is the share of an item's windows that must match, ``slots`` the
     share of its slots that must map consistently.  The benchmark (item_id, text) is
     matched in blocks of about ``block_windows`` words, so what a task holds is
     bounded while every item is matched against every document.  Items under three
