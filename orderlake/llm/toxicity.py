@@ -50,6 +50,13 @@ class SeverityModel:
         return (1 / (1 + np.exp(np.clip(self.thresholds[None] - scores[:, None], -50, 50)))).sum(axis=1)
 
 
+def beyond_chance(high: np.ndarray, total: np.ndarray, rate: float) -> np.ndarray:
+    """Whether words are in more toxic texts than chance allows: at least three, and four
+    standard deviations above ``rate`` of all their texts.  Neither limit grows with the
+    number of toxic texts, so words of a rare language count too."""
+    return (high >= 3) & (high - rate * total >= 4 * np.sqrt(rate * (1 - rate) * total))
+
+
 def severity_grades(slots: list[np.ndarray], values: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     """Grades 0 to 3 from yes/no labels: toxic texts are ranked by the density of
     words that set toxic texts apart, and parted into thirds."""
@@ -59,7 +66,7 @@ def severity_grades(slots: list[np.ndarray], values: list[np.ndarray], toxic: np
     for part, kind in zip(parts, toxic):
         count[kind][part] += 1
     n = [max(1, (toxic == k).sum()) for k in (0, 1)]
-    telling = (count[1] >= max(3, 0.02 * n[1])) & ((count[1] + 0.5) / n[1] > 8 * (count[0] + 0.5) / n[0])
+    telling = beyond_chance(count[1], count[0] + count[1], (toxic == 1).mean()) & ((count[1] + 0.5) / n[1] > 8 * (count[0] + 0.5) / n[0])
     density = np.array([v[telling[p]].sum() for p, v in zip(parts, values)])
     grades = np.zeros(len(slots), np.int64)
     of = np.flatnonzero(toxic == 1)
@@ -69,12 +76,11 @@ def severity_grades(slots: list[np.ndarray], values: list[np.ndarray], toxic: np
 
 
 def fit_severity(slots: list[np.ndarray], values: list[np.ndarray], grades: np.ndarray,
-                 sparsity: float = 0.002, least_share: float = 0.05) -> SeverityModel:
+                 sparsity: float = 0.002) -> SeverityModel:
     """Fit shared word weights and thresholds in two passes.
 
-    Words that occur in ``least_share`` of the graded texts and are over-represented there are candidates.  A first pass with an L1
-    penalty of ``sparsity`` picks those that still explain something beside the
-    others; a second pass refits these almost freely.  All other words weigh zero,
+    Words over-represented in toxic texts beyond chance are candidates.  A first pass with an L1 penalty of ``sparsity`` picks
+    those that still explain something beside the others; a second pass refits these almost freely.  All other words weigh zero,
     so long clean texts gather no noise.  Weights only ever add severity.
     """
     row = np.repeat(np.arange(len(slots)), [len(s) for s in slots])
@@ -82,7 +88,7 @@ def fit_severity(slots: list[np.ndarray], values: list[np.ndarray], grades: np.n
     value = np.concatenate(values).astype(float)
     high, total = (np.bincount(column[pick], minlength=len(every)) for pick in (grades[row] > 0, slice(None)))
     graded = (grades > 0).sum()
-    stays = ((high >= max(3, least_share * graded)) & (high > 2 * total * graded / len(grades)))[column]
+    stays = (beyond_chance(high, total, graded / len(grades)) & (high > 2 * total * graded / len(grades)))[column]
     for penalty, steps in ((sparsity, 1000), (sparsity / 100, 6000)):
         row, column, value = row[stays], column[stays], value[stays]
         used, place = np.unique(column, return_inverse=True)
