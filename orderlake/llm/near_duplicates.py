@@ -2,8 +2,9 @@
 
 A sketch of a text takes the few word 5-grams that are least under one hash
 (repeated ones told apart by their occurrence) and keeps them in text order, so
-equal sketches suggest texts alike in wording and in order.  Texts sharing a
-sketch are compared; two are linked when a banded alignment of their 5-grams
+equal sketches suggest texts alike in wording and in order.  Texts with repeated
+5-grams are also sketched without the repeats, and texts of few 5-grams are found
+by an exact index.  Texts sharing a sketch or an index entry are compared; two are linked when a banded alignment of their 5-grams
 gives a similarity of 0.8 or more.  Linked texts form one class.
 """
 
@@ -24,6 +25,7 @@ WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 16
 TAKEN = 4
+FEW = 50
 BLOCK = 512
 STEP = np.uint64(0x9E3779B97F4A7C15)
 SEEDS = np.random.default_rng(29).integers(0, 2 ** 63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -77,6 +79,23 @@ def order_sketches(of: np.ndarray) -> np.ndarray:
     return total.view(np.int64)
 
 
+def index_entries(distinct: np.ndarray) -> np.ndarray:
+    """The least shingles of a text, so many that any two similar texts have one of them in common."""
+    shared = int(np.ceil(SIMILARITY * len(distinct) - 1e-9))
+    return (np.sort(distinct)[:len(distinct) - shared + 1] * STEP).view(np.int64)
+
+
+def text_buckets(of: np.ndarray) -> np.ndarray:
+    """All buckets in which a text of these shingles meets texts like it."""
+    distinct = first_places(of)
+    found = [order_sketches(of)]
+    if len(distinct) < len(of):
+        found.append(order_sketches(distinct))
+    if len(distinct) <= FEW:
+        found.append(index_entries(distinct))
+    return np.concatenate(found)
+
+
 def aligned(a: np.ndarray, b: np.ndarray) -> int:
     """Distinct shingles of ``a`` and ``b`` matched in the same order within a band.
 
@@ -143,7 +162,7 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
                 words = (text or "").split()
                 ids.append(int.from_bytes(hashlib.blake2b(" ".join(words).encode("utf-8", "replace"), digest_size=8)
                                           .digest(), "little", signed=True) if words else None)
-                sketches.append(order_sketches(shingles(text, codes)) if words else None)
+                sketches.append(text_buckets(shingles(text, codes)) if words else None)
             return [ids, sketches]
 
         return sketch
