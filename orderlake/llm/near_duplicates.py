@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from orderlake.llm.common import connected_components, prepare, read_table, stored, with_text_columns
 
@@ -142,8 +142,15 @@ def links_within(texts: list[np.ndarray]) -> Iterator[tuple[int, int]]:
                     yield i, int(j)
 
 
+def same_row() -> Column:
+    """Whether a row (doc_id, text_hash) is the one named by (_id, _hash).  Ids alone may be null or repeated."""
+    return F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
+
+
 def duplicate_classes(docs: DataFrame) -> DataFrame:
-    """(doc_id, class_id, text_id) of every row: class_id is the least doc_id of its class.
+    """(doc_id, class_id, text_id, text_hash, class_hash) of every row: class_id is the least doc_id of its class.
+
+    ``text_hash`` tells rows of one id apart; ``class_hash`` is that of the row that stands for the class.
 
     Texts with the same words are copies whatever their white space, and only one of
     them is compared with others.  Null and wordless texts are alike to nothing, so
@@ -152,6 +159,7 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     prepare(spark)
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
 
     def build():
         codes = WordCodes()
@@ -167,7 +175,8 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
 
         return sketch
 
-    rows = stored(with_text_columns(docs, "text_id long, sketches array<long>", build, keep=["doc_id"]), "duplicates")
+    rows = stored(with_text_columns(docs, "text_id long, sketches array<long>", build,
+                                    keep=["doc_id", "text_hash"]), "duplicates")
     members = (rows.where("text_id IS NOT NULL").select("text_id", F.explode("sketches").alias("bucket"))
                .distinct())
     members = stored(members, "duplicates")
@@ -181,9 +190,11 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
         "transform(sequence(0L, blocks - 1), k -> struct(bucket, least(own, k) AS i, greatest(own, k) AS j))")).alias("place"))
     wanted = places.groupBy("text_id").agg(F.collect_list("place").alias("places"))
     # One row of each text brings its shingles.
-    chosen = rows.where("text_id IS NOT NULL").groupBy("text_id").agg(F.min("doc_id").alias("_id"))
-    wanted = wanted.join(chosen, "text_id").select("_id", "text_id", "places")
-    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")))
+    chosen = rows.where("text_id IS NOT NULL").groupBy("text_id").agg(
+        F.min(F.struct("doc_id", "text_hash")).alias("row"))
+    wanted = wanted.join(chosen, "text_id").select(
+        F.col("row.doc_id").alias("_id"), F.col("row.text_hash").alias("_hash"), "text_id", "places")
+    texts = docs.join(wanted, same_row())
 
     def build_shingles():
         codes = WordCodes()
@@ -212,12 +223,15 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
 
     components = connected_components(compared.mapInArrow(link, "a long, b long"))
-    classes = rows.select("doc_id", "text_id").join(components, F.col("text_id") == F.col("node"), "left").select(
-        "doc_id", "text_id", F.coalesce("component", "text_id").alias("component"))
-    least = classes.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("class_id"))
+    classes = rows.select("doc_id", "text_id", "text_hash").join(
+        components, F.col("text_id") == F.col("node"), "left").select(
+        "doc_id", "text_id", "text_hash", F.coalesce("component", "text_id").alias("component"))
+    least = classes.where("component IS NOT NULL").groupBy("component").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first"))
+    alone = F.col("component").isNull()
     return classes.join(least, "component", "left").select(
-        "doc_id", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
-        "text_id")
+        "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("class_id"), "text_id",
+        "text_hash", F.when(alone, F.col("text_hash")).otherwise(F.col("first.text_hash")).alias("class_hash"))
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:
@@ -226,9 +240,16 @@ def document_classes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each class: the one of least id.  Of rows with that same id, one stays."""
+    """One document of each class: the one of least id.  Rows without words all stay."""
     classes = stored(duplicate_classes(docs), "duplicates")
-    dropped = classes.where("NOT doc_id <=> class_id").select(F.col("doc_id").alias("_id")).distinct()
-    kept = docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
-    repeated = classes.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
+    named = [F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")]
+    dropped = classes.where("NOT (doc_id <=> class_id AND text_hash = class_hash)").select(*named).distinct()
+    kept = docs.withColumn("text_hash", F.xxhash64("text")).join(dropped, same_row(), "left_anti")
+    repeated = classes.where("text_id IS NOT NULL AND doc_id <=> class_id AND text_hash = class_hash").groupBy(
+        *named).agg(F.count("*").alias("_copies")).where("_copies > 1")
+    if not repeated.isEmpty():
+        # Of equal rows one stays; all others are told apart by a number of their own.
+        kept = kept.join(repeated, same_row(), "left").withColumn("_row", F.when(
+            F.col("_copies").isNull(), F.monotonically_increasing_id()).otherwise(-1)).dropDuplicates(
+            ["doc_id", "text_hash", "_row"])
+    return kept.select(*docs.columns)
