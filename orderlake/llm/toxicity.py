@@ -88,7 +88,9 @@ def fit_severity(slots: list[np.ndarray], values: list[np.ndarray], grades: np.n
     value = np.concatenate(values).astype(float)
     high, total = (np.bincount(column[pick], minlength=len(every)) for pick in (grades[row] > 0, slice(None)))
     graded = (grades > 0).sum()
-    stays = (beyond_chance(high, total, graded / len(grades)) & (high > 2 * total * graded / len(grades)))[column]
+    # The rates of both kinds are compared, so any share of toxic texts will do.
+    often = high / max(1, graded) > 2 * (total - high) / max(1, len(grades) - graded)
+    stays = (beyond_chance(high, total, graded / len(grades)) & often)[column]
     for penalty, steps in ((sparsity, 1000), (sparsity / 100, 6000)):
         row, column, value = row[stays], column[stays], value[stays]
         used, place = np.unique(column, return_inverse=True)
