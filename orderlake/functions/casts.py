@@ -87,3 +87,8 @@ def snapshot_time(snapshot_id: Column) -> Column:
     ts = F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2),
                                   F.substring(snapshot_id, 13, 2).cast("decimal(8,6)"))
     return F.when(snapshot_id.rlike(r"^[0-9]{14}$") & (F.substring(snapshot_id, 13, 2) < "60"), ts)
+
+
+def week_start(day: Column) -> Column:
+    """The Monday on or before a date."""
+    return F.date_sub(day, (F.dayofweek(day) + 5) % 7)

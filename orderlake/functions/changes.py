@@ -122,3 +122,14 @@ def decode_price(text: Column) -> Column:
 def micros_to_timestamp(micros: Column) -> Column:
     """Epoch microseconds as a UTC timestamp; NULL stays NULL."""
     return F.timestamp_micros(micros)
+
+
+def cents_to_decimal(cents: Column) -> Column:
+    """Integer cents as an exact decimal(10,2); NULL when they don't fit."""
+    return (cents * F.lit(Decimal("0.01"))).try_cast("decimal(10,2)")
+
+
+def micros_to_wall_clock(micros: Column) -> Column:
+    """Epoch microseconds as the wall-clock time in UTC, whatever the session time zone."""
+    days = F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int")).cast("timestamp_ntz")
+    return days + F.make_dt_interval(secs=F.pmod(micros, F.lit(86_400_000_000)) / F.lit(Decimal(1_000_000)))

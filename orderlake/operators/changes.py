@@ -8,13 +8,13 @@ the shuffle and ignores redelivered copies (they are identical).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.changes import (OPERATIONS, UPSERT_OPERATIONS, decode_price,
-                                         has_non_null_field, is_base64, is_json_number,
+from orderlake.functions.changes import (OPERATIONS, UPSERT_OPERATIONS, base64_cents, cents_to_decimal,
+                                         decode_price, has_non_null_field, is_base64, is_json_number,
                                          is_json_object, is_json_text, micros_to_timestamp,
-                                         parse_payload, payload_text, payload_value)
+                                         micros_to_wall_clock, parse_payload, payload_text, payload_value)
 from orderlake.operators.sequence import with_next
 from orderlake.schemas import SILVER_COLUMNS
 
@@ -253,3 +253,74 @@ def capture_lag(records: DataFrame) -> DataFrame:
             .groupBy("day", "op")
             .agg(F.count(F.lit(1)).alias("events"), F.avg("lag_ms").alias("avg_lag_ms"),
                  F.max("lag_ms").alias("max_lag_ms")))
+
+
+# Snapshots built from change events land on Mondays at 00:00 UTC; 1970-01-05 was one.
+WEEK_MS = 7 * 86_400_000
+MONDAY_MS = 4 * 86_400_000
+
+
+def events_by_landing(events: DataFrame) -> DataFrame:
+    """Per order and landing time, the event that decides among those committed since the landing before.
+
+    The greatest lsn decides.  Columns: order_key, landing (epoch ms), lsn, event, and the first
+    and last commit time.  An order keeps at most one row a week, however many events it has.
+    """
+    event = F.struct("op", F.col("after_customer_name").alias("customer_name"), F.col("after_product_name").alias("product_name"),
+                     F.col("after_quantity").cast("bigint").alias("quantity"), "after_price", "after_order_date")
+    return (events.where(F.col("ts_ms").isNotNull())
+            .withColumn("landing", F.col("ts_ms") + F.pmod(F.lit(MONDAY_MS) - F.col("ts_ms"), F.lit(WEEK_MS)))
+            .groupBy("order_key", "landing")
+            .agg(F.max("lsn").alias("lsn"), F.max_by(event, "lsn").alias("event"),
+                 F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms")))
+
+
+def landing_times(deciding: DataFrame) -> list[int]:
+    """Every Monday after the earliest and not after the latest commit time, as epoch ms."""
+    first, last = deciding.agg(F.min("first_ms"), F.max("last_ms")).first()
+    if first is None:
+        return []
+    return list(range(first + WEEK_MS - (first - MONDAY_MS) % WEEK_MS, last + 1, WEEK_MS))
+
+
+def orders_at(deciding: DataFrame, landings: list[int]) -> DataFrame:
+    """The orders that existed at each of the consecutive ``landings``, as bronze rows.
+
+    ``deciding`` comes from ``events_by_landing``.  At a landing, the event with the greatest lsn
+    of all committed until then decides, so an event that was committed early but overtaken in
+    lsn order never shows.  An order is listed from its first event until its delete.
+    """
+    so_far = Window.partitionBy("order_key").orderBy("landing")
+    valid = (deciding.withColumn("newest", F.max("lsn").over(so_far)).where("lsn = newest")
+             .withColumn("until", F.coalesce(F.lead("landing").over(so_far), F.lit(landings[-1] + WEEK_MS)))
+             .withColumn("since", F.greatest("landing", F.lit(landings[0])))
+             .where((F.col("event.op") != "d") & (F.col("since") < F.col("until"))))
+    held = valid.select("order_key", "event", F.explode(F.sequence("since", F.col("until") - WEEK_MS, F.lit(WEEK_MS))).alias("at"))
+    day = F.date_from_unix_date((F.col("at") / F.lit(86_400_000)).cast("int"))
+    return held.select(
+        F.concat(F.date_format(day, "yyyyMMdd"), F.lit("000000")).alias("snapshot_id"), F.col("order_key").alias("order_id"),
+        "event.customer_name", "event.product_name", "event.quantity",
+        cents_to_decimal(base64_cents(F.col("event.after_price"))).alias("price"),
+        micros_to_wall_clock(F.col("event.after_order_date")).alias("order_date"))
+
+
+def cancelled_sales(events: DataFrame) -> DataFrame:
+    """Orders, units and value each product lost to orders whose newest event is a delete.
+
+    An order counts with the values of its newest read, insert or update; orders without one
+    are left out.  ``cancelled_share`` is of all the product's orders, cancelled or not.
+    """
+    values = F.when(F.col("op") != "d", F.struct(
+        F.col("after_product_name").alias("product_name"), F.col("after_quantity").alias("quantity"), "after_price"))
+    orders = events.groupBy("order_key").agg(
+        F.max_by("op", "lsn").alias("op"), F.max_by(values, F.when(F.col("op") != "d", F.col("lsn"))).alias("last"))
+    orders = orders.where("last IS NOT NULL").select(
+        "last.product_name", "last.quantity", decode_price(F.col("last.after_price")).alias("price"), (F.col("op") == "d").alias("gone"))
+
+    def of_gone(value):
+        return F.coalesce(F.sum(F.when(F.col("gone"), value)), F.lit(0))
+
+    return (orders.groupBy("product_name").agg(
+        F.count_if("gone").alias("cancelled_orders"), of_gone(F.col("quantity")).cast("bigint").alias("cancelled_units"),
+        of_gone(F.col("quantity") * F.col("price")).cast("double").alias("cancelled_value"),
+        (F.count_if("gone") / F.count("*")).alias("cancelled_share")).where("cancelled_orders > 0"))

@@ -63,7 +63,7 @@ def parse_requests(requests: DataFrame, input_columns: list[str]) -> DataFrame:
     records_bad = F.exists(records, lambda r: ~_is_number(F.try_variant_get(r, f"$.{feature}", "variant")))
     bad_value = F.coalesce(F.when(has_split, split_bad).otherwise(records_bad), F.lit(False))
     reason = (
-        F.when(body.isNull() | (F.btrim(body) == ""), F.lit("missing_body"))
+        F.when(body.isNull() | (body == ""), F.lit("missing_body"))
         .when(~is_obj, F.lit("malformed_json"))
         .when(has_split == has_records, F.lit("unknown_format"))
         .when(wrong_columns, F.lit("wrong_columns"))
@@ -93,3 +93,22 @@ def request_prices(requests: DataFrame, input_columns: list[str], keep_rejected:
     return parsed.select("request_id", prices.alias("position", "_p")).select(
         "request_id", F.col("position").cast("int").alias("position"),
         F.try_variant_get("_p", "$", "double").alias(input_columns[0]))
+
+
+def daily_scoring(requests: DataFrame, input_columns: list[str], line, trained: tuple[float, float]) -> DataFrame:
+    """Per UTC day of arrival: requests, rejected ones, prices scored and how they compare with training.
+
+    Only the earliest row of each request counts, so a retry adds nothing, also on a later day.
+    ``line`` predicts demand; ``trained`` holds the least and greatest price it was fitted on,
+    both inside the range.  Means are NULL for a day without scored prices.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int"))
+    prices = F.when(F.col("reason").isNull(), F.transform("prices", lambda p: F.try_variant_get(p, "$", "double")))
+    rows = parse_requests(earliest_per_request(requests), input_columns).select(
+        day.alias("day"), F.col("reason").isNotNull().alias("rejected"), F.posexplode_outer(prices).alias("position", "price"))
+    rows = rows.withColumn("prediction", line.predict(F.col("price")))
+    return rows.groupBy("day").agg(
+        F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("requests"), F.count_if("rejected").alias("rejected_requests"),
+        F.count("price").alias("prices"), F.count_if((F.col("price") < trained[0]) | (F.col("price") > trained[1])).alias("outside_training"),
+        F.count_if(F.col("prediction") < 0).alias("negative_predictions"), F.avg("price").alias("avg_price"),
+        F.avg("prediction").alias("avg_prediction"))

@@ -52,13 +52,46 @@ def merge_by_key(current: DataFrame | None, updates: DataFrame) -> DataFrame:
 
     Per order the version from the latest upload day wins, ties broken by
     the greater file name and then line number; matched ids are updated and
-    new ids inserted.  The merge is order-independent and idempotent, since
-    the winner depends only on the set of candidate rows.
+    new ids inserted.  The order in which files are merged doesn't matter.
+    When a file is sent again, its new rows replace the old ones at the same
+    lines.
     """
     cols = ORDER_COLUMNS + ["file_name", "line_no"]
-    rows = updates.select(*cols)
+    rows = updates.select(*cols, F.lit(1).alias("_new"))
     if current is not None:
-        rows = current.select(*cols).unionByName(rows)
+        rows = current.select(*cols, F.lit(0).alias("_new")).unionByName(rows)
     ranked = rows.withColumn("_day", upload_file_date(F.col("file_name")))
-    latest = latest_per_key(ranked, "order_id", ["_day", "file_name", "line_no"])
+    latest = latest_per_key(ranked, "order_id", ["_day", "file_name", "line_no", "_new"])
     return latest.select(*cols)
+
+
+def repaired_fields() -> dict:
+    """Raw upload fields, trimmed and rewritten where they are only written another way.
+
+    An order id loses a leading ``#``; a quantity a fraction of zeros; a price a leading euro
+    sign and commas between thousands, or gets a point for the comma before two last digits; a
+    day-first date becomes year-first.  Anything else stays as typed.
+    """
+    def rewritten(c, *rules):
+        c = trimmed(c)
+        for pattern, to in rules:
+            c = F.regexp_replace(c, pattern, to)
+        return c
+
+    price = trimmed(rewritten(F.col("price"), ("^€", "")))
+    thousands = r"^[+-]?[0-9]{1,3}(,[0-9]{3})+\.[0-9]*\z"
+    return {
+        "order_id": rewritten(F.col("order_id"), ("^#", "")),
+        "quantity": rewritten(F.col("quantity"), (r"^([+-]?[0-9]+)\.0+\z", "$1")),
+        "price": F.when(price.rlike(thousands), F.replace(price, F.lit(","), F.lit("")))
+        .when(~price.contains("."), F.regexp_replace(price, r",([0-9]{2})\z", ".$1")).otherwise(price),
+        "order_date": rewritten(F.col("order_date"), (
+            r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})\z", "$3-$2-$1 $4:00"))}
+
+
+def repaired_uploads(rejected: DataFrame) -> DataFrame:
+    """Rejected upload rows (raw fields) that break no rule once repaired, conformed.
+
+    Every repaired row is screened like any other, so one fault that stays keeps it out."""
+    fixed = classify_uploads(rejected.withColumns(repaired_fields()))
+    return fixed.where("reason IS NULL").select("file_name", "line_no", *ORDER_COLUMNS)

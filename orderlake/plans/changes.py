@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from orderlake.functions.casts import wall_clock_as_utc
 from orderlake.operators import changes as ops
 from orderlake.operators.aggregates import product_stats
+from orderlake.schemas import BRONZE_SCHEMA
 from orderlake.session import run_dir, table_versions
+from orderlake.sources.storage import replace_table, write_snapshots
 from orderlake.sources.tables import read_table, scan_order_source
 
 
@@ -110,3 +112,22 @@ def reconcile_changes_with_source(spark: SparkSession, root: str) -> DataFrame:
               .when(F.col("_in_changes").isNull(), F.lit("only_in_source"))
               .when(~same, F.lit("changed")))
     return both.select("order_id", status.alias("status")).filter(F.col("status").isNotNull())
+
+
+def snapshots_from_changes(spark: SparkSession, root: str, bronze: str | None = None) -> DataFrame:
+    """Weekly bronze snapshots rebuilt from the change events, without copying the source.
+
+    Each is landed under its landing time; other snapshots under ``bronze`` stay, and one
+    built again is replaced.  Returns the rows of the snapshots built."""
+    bronze = bronze or run_dir(spark, "bronze_from_changes")
+    deciding = replace_table(ops.events_by_landing(ops.usable_events(change_records(spark, root))),
+                             f"{run_dir(spark, 'snapshots_from_changes')}/events")
+    landings = ops.landing_times(deciding)
+    if not landings:
+        return spark.createDataFrame([], BRONZE_SCHEMA)
+    return write_snapshots(ops.orders_at(deciding, landings), bronze)
+
+
+def cancelled_product_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, units and value each product lost to deleted orders."""
+    return ops.cancelled_sales(ops.usable_events(change_records(spark, root)))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlake.functions.casts import week_start
 from orderlake.operators import demand as dm
-from orderlake.operators.requests import earliest_per_request, rejected_requests, request_prices
-from orderlake.plans.batch import deduplicated_gold_rows, gold_rows
+from orderlake.operators.dedupe import latest_per_key
+from orderlake.operators.lines import fit_lines
+from orderlake.operators.requests import daily_scoring, earliest_per_request, rejected_requests, request_prices
+from orderlake.plans.batch import bronze_rows, deduplicated_gold_rows, gold_rows, product_stats_by_snapshot
 from orderlake.schemas import GOLD_COLUMNS
 from orderlake.session import run_dir
 from orderlake.sources.models import ModelStore
@@ -31,16 +34,16 @@ def demand_holdout_split(spark: SparkSession, root: str) -> DataFrame:
     return dm.holdout_split(gold).select(*GOLD_COLUMNS, "is_test")
 
 
-def _split_stored(gold: DataFrame, work: str) -> tuple[DataFrame, int]:
+def _split_stored(gold: DataFrame, work: str) -> tuple[DataFrame, dict]:
     """Store gold, split it and store the split, so gold is computed once and
-    fit and evaluation read the same rows.  Returns the stored split and its
-    number of training rows."""
+    fit and evaluation read the same rows.  Returns the stored split and what
+    ``check_training_input`` found in it."""
     missing = [c for c in (dm.FEATURE, dm.LABEL) if c not in gold.columns]
     if missing:
         raise dm.TrainingError(f"missing columns: {missing}")
     gold = _stored(gold, f"{work}/gold")
     split = _stored(dm.holdout_split(gold).select(*GOLD_COLUMNS, "is_test"), f"{work}/split")
-    return split, int(dm.check_training_input(split)["n_train"])
+    return split, dm.check_training_input(split)
 
 
 def _fit(split: DataFrame, n_train: int):
@@ -55,14 +58,15 @@ def train_model(gold: DataFrame, models: str, work: str) -> DataFrame:
     Returns the run row: model_type, slope, intercept, mse, r2, n_train, n_test.
     """
     spark = gold.sparkSession
-    split, n_train = _split_stored(gold, work)
-    model = _fit(split, n_train)
+    split, found = _split_stored(gold, work)
+    model = _fit(split, found["n_train"])
     line = dm.Line.of(model)
     test = split.filter(F.col("is_test")).withColumn("prediction", line.predict(F.col(dm.FEATURE)))
     scores = dm.holdout_metrics(test).first()
     metrics = {"model_type": MODEL_TYPE, "slope": line.slope, "intercept": line.intercept,
                "mse": float(scores["mse"]), "r2": float(scores["r2"]),
-               "n_train": n_train, "n_test": int(scores["n"])}
+               "n_train": found["n_train"], "n_test": int(scores["n"]),
+               "least_feature": found["least_feature"], "greatest_feature": found["greatest_feature"]}
     store = ModelStore(spark, models)
     version = store.save(model, metrics, INPUT_SCHEMA, OUTPUT_SCHEMA)
     return (store.runs().filter(F.col("version") == version)
@@ -85,8 +89,8 @@ def train_deduplicated_demand_model(spark: SparkSession, root: str,
 def demand_holdout_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Predictions for the held-out gold products from the line fitted on the rest."""
     work = run_dir(spark, "demand_holdout_predictions")
-    split, n_train = _split_stored(gold_rows(spark, root), work)
-    line = dm.Line.of(_fit(split, n_train))
+    split, found = _split_stored(gold_rows(spark, root), work)
+    line = dm.Line.of(_fit(split, found["n_train"]))
     return (split.filter(F.col("is_test"))
             .select("product_name", "avg_price", "total_quantity",
                     line.predict(F.col("avg_price")).alias("prediction")))
@@ -151,3 +155,57 @@ def score_price_requests(spark: SparkSession, root: str) -> DataFrame:
 def reject_bad_price_requests(spark: SparkSession, root: str) -> DataFrame:
     """Requests that cannot be scored, with the first reason: the endpoint's errors."""
     return rejected_requests(price_requests(spark, root), [c["name"] for c in INPUT_SCHEMA])
+
+
+def monitor_price_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: scoring traffic, rejections, and prices outside the range the model was trained on."""
+    store = train_into_store(spark, root, run_dir(spark, "monitor_price_scoring"))
+    run = store.record()
+    return daily_scoring(price_requests(spark, root), store.input_columns(), store.line(),
+                         (run["least_feature"], run["greatest_feature"]))
+
+
+def weekly_prices(orders: DataFrame) -> DataFrame:
+    """Units and mean price per product and order week: product_name, week, units, price.
+
+    Prices are summed in cents, so a product whose price never changes has the same mean in
+    every week.  Orders without a date are left out."""
+    week = week_start(F.col("order_date").cast("date"))
+    return orders.where("order_date IS NOT NULL").groupBy("product_name", week.alias("week")).agg(
+        F.sum("quantity").alias("units"), ((F.sum("price") * 100).cast("double") / (F.count("price") * 100)).alias("price"))
+
+
+def product_price_response(spark: SparkSession, root: str, models: str | None = None, least_weeks: int = 3) -> DataFrame:
+    """Each product's own demand line over its weeks, saved as one model version.
+
+    Built from the newest copy of each order; products with fewer than ``least_weeks`` weeks
+    have no line."""
+    store = ModelStore(spark, models or f"{run_dir(spark, 'product_price_response')}/models")
+    orders = latest_per_key(bronze_rows(spark, root).select("order_id", "snapshot_id", "product_name", "quantity", "price", "order_date"),
+                            "order_id", "snapshot_id")
+    lines = fit_lines(weekly_prices(orders), ["product_name"], "price", "units").withColumnRenamed("points", "weeks")
+    version = store.save_lines(lines.where(F.col("weeks") >= least_weeks), "LinePerProduct",
+                               [{"name": "product_name", "type": "string"}, {"name": "price", "type": "double"}], OUTPUT_SCHEMA)
+    return store.lines(version)
+
+
+def backtest_lines(gold: DataFrame) -> DataFrame:
+    """How well the line fitted to each snapshot's gold predicts the next snapshot's.
+
+    ``gold`` has product statistics per snapshot_id.  All products of the next snapshot count,
+    new ones included.  The last snapshot, and so a single one, gives no row."""
+    lines = fit_lines(gold, ["snapshot_id"], dm.FEATURE, dm.LABEL).select("snapshot_id", "slope", "intercept")
+    # One row a snapshot, so the unpartitioned window stays small.
+    following = (gold.select("snapshot_id").distinct()
+                 .withColumn("next_snapshot_id", F.lead("snapshot_id").over(Window.orderBy("snapshot_id"))))
+    lines = lines.join(following.where("next_snapshot_id IS NOT NULL"), "snapshot_id")
+    scored = gold.withColumnRenamed("snapshot_id", "next_snapshot_id").join(lines, "next_snapshot_id").withColumn(
+        "prediction", F.col("intercept") + F.col("slope") * F.col(dm.FEATURE))
+    return dm.holdout_metrics(scored, by=("snapshot_id", "next_snapshot_id", "slope", "intercept")).select(
+        "snapshot_id", "next_snapshot_id", "slope", "intercept", F.col("n").alias("n_products"), "mse", "r2")
+
+
+def backtest_demand_model(spark: SparkSession, root: str) -> DataFrame:
+    """The demand model of each landing, tested on the gold of the next."""
+    gold = _stored(product_stats_by_snapshot(spark, root), f"{run_dir(spark, 'backtest_demand_model')}/gold")
+    return backtest_lines(gold)

@@ -495,7 +495,7 @@ k AS (
   FROM j),
 r AS (
   SELECT *, CASE
-    WHEN body IS NULL OR trim(body) = '' THEN 'missing_body'
+    WHEN body IS NULL OR body = '' THEN 'missing_body'
     WHEN NOT is_obj THEN 'malformed_json'
     WHEN has_split = has_records THEN 'unknown_format'
     WHEN has_split AND NOT coalesce(json_type(cols) = 'ARRAY' AND json_array_length(cols) = 1
@@ -537,3 +537,120 @@ SELECT request_id, CAST(position AS INTEGER) AS position, avg_price,
        f.intercept + f.slope * avg_price AS prediction
 FROM exploded, fit f
 """
+
+# Snapshots on every Monday within the events' commit times, by trying each event at each landing.
+SNAPSHOTS_FROM_CHANGES = f"""
+WITH u AS (SELECT *, make_timestamp(ts_ms * 1000) AS committed FROM ({_USABLE}) AS e WHERE ts_ms IS NOT NULL),
+landings AS (SELECT unnest(generate_series(date_trunc('week', min(committed)) + INTERVAL 7 DAY, max(committed), INTERVAL 7 DAY)) AS landed FROM u),
+newest AS (SELECT landed, u.*, row_number() OVER (PARTITION BY landed, order_key ORDER BY lsn DESC) AS rn
+           FROM landings JOIN u ON committed <= landed)
+SELECT strftime(landed, '%Y%m%d%H%M%S') AS snapshot_id, order_key AS order_id, a_customer_name AS customer_name,
+       a_product_name AS product_name, CAST(a_quantity AS BIGINT) AS quantity,
+       CAST({_CENTS.format(p='a_price')} AS DECIMAL(20, 0)) / 100 AS price, make_timestamp(a_order_date) AS order_date
+FROM newest WHERE rn = 1 AND op <> 'd'
+"""
+
+HOURLY_SALES = f"""
+SELECT date_trunc('hour', make_timestamp(ts_ms * 1000)) AS hour, count(*) AS orders, CAST(sum(a_quantity) AS BIGINT) AS units,
+       coalesce(sum(a_quantity * {_price('a_price')}), 0) AS revenue
+FROM (SELECT DISTINCT ts_ms, value, a_quantity, a_price FROM ({_USABLE}) AS e WHERE op = 'c' AND ts_ms IS NOT NULL) AS c
+GROUP BY hour
+"""
+
+CANCELLED_SALES = f"""
+WITH u AS ({_USABLE}),
+newest AS (SELECT order_key, arg_max(op, lsn) AS op FROM u GROUP BY order_key),
+valued AS (SELECT *, {_price('a_price')} AS price, row_number() OVER (PARTITION BY order_key ORDER BY lsn DESC) AS rn FROM u WHERE op <> 'd')
+SELECT a_product_name AS product_name, count(*) FILTER (WHERE n.op = 'd') AS cancelled_orders,
+       CAST(coalesce(sum(a_quantity) FILTER (WHERE n.op = 'd'), 0) AS BIGINT) AS cancelled_units,
+       coalesce(sum(a_quantity * price) FILTER (WHERE n.op = 'd'), 0) AS cancelled_value,
+       count(*) FILTER (WHERE n.op = 'd') / count(*) AS cancelled_share
+FROM valued JOIN newest AS n USING (order_key) WHERE rn = 1
+GROUP BY a_product_name HAVING cancelled_orders > 0
+"""
+
+# Scoring per day of the first row of each request, with the price range of the training rows.
+DAILY_SCORING = f"""
+WITH days AS (SELECT request_id, CAST(min(received_at) AT TIME ZONE 'UTC' AS DATE) AS day FROM price_requests GROUP BY request_id),
+bad AS ({REJECTED_REQUESTS}), scored AS ({REQUEST_SCORES}),
+trained AS (SELECT min(avg_price) AS lo, max(avg_price) AS hi FROM ({HOLDOUT_SPLIT}) AS s WHERE NOT is_test)
+SELECT day, count(DISTINCT d.request_id) AS requests, count(DISTINCT b.request_id) AS rejected_requests, count(s.avg_price) AS prices,
+       count(*) FILTER (WHERE s.avg_price < lo OR s.avg_price > hi) AS outside_training,
+       count(*) FILTER (WHERE s.prediction < 0) AS negative_predictions, avg(s.avg_price) AS avg_price, avg(s.prediction) AS avg_prediction
+FROM days AS d LEFT JOIN bad AS b USING (request_id) LEFT JOIN scored AS s ON s.request_id = d.request_id, trained
+GROUP BY day
+"""
+
+
+def _lines(rows: str, key: str, x: str, y: str) -> str:
+    """Least-squares lines per key; a constant x gives slope 0 and the mean of y."""
+    same_x, same_y = f"min({x}) = max({x})", f"min({y}) = max({y})"
+    return f"""
+SELECT {key}, count(*) AS n, CASE WHEN {same_x} THEN 0.0 ELSE regr_slope({y}, {x}) END AS slope,
+       CASE WHEN {same_x} THEN avg({y}) ELSE regr_intercept({y}, {x}) END AS intercept,
+       CASE WHEN {same_y} THEN 1.0 WHEN {same_x} THEN 0.0 ELSE pow(corr({y}, {x}), 2) END AS r2
+FROM ({rows}) AS l GROUP BY {key}
+"""
+
+
+PRICE_RESPONSE = f"""
+SELECT product_name, n AS weeks, slope, intercept, r2 FROM ({_lines(f'''
+  SELECT product_name, date_trunc('week', order_date) AS week, sum(quantity) AS units,
+         CAST(sum(price) * 100 AS DOUBLE) / (100 * count(*)) AS price
+  FROM ({_LATEST}) AS o WHERE order_date IS NOT NULL GROUP BY ALL''', 'product_name', 'price', 'units')}) AS f WHERE n >= 3
+"""
+
+BACKTEST = f"""
+WITH g AS ({GOLD_PER_SNAPSHOT}), f AS ({_lines(GOLD_PER_SNAPSHOT, 'snapshot_id', 'avg_price', 'total_quantity')}),
+s AS (SELECT snapshot_id, lead(snapshot_id) OVER (ORDER BY snapshot_id) AS next_snapshot_id FROM (SELECT DISTINCT snapshot_id FROM g) AS d),
+p AS (SELECT s.*, slope, intercept, total_quantity AS y, intercept + slope * avg_price AS p
+      FROM s JOIN f USING (snapshot_id) JOIN g ON g.snapshot_id = next_snapshot_id)
+SELECT snapshot_id, next_snapshot_id, slope, intercept, count(*) AS n_products, avg((y - p) * (y - p)) AS mse,
+       CASE WHEN count(*) = 1 THEN 0.0 WHEN min(y) = max(y) THEN CASE WHEN max(abs(y - p)) = 0 THEN 1.0 ELSE 0.0 END
+            ELSE 1 - sum((y - p) * (y - p)) / (var_pop(y) * count(*)) END AS r2
+FROM p GROUP BY snapshot_id, next_snapshot_id, slope, intercept
+"""
+
+
+def _normalized(name: str) -> str:
+    return f"regexp_replace(trim(lower(nfc_normalize({name}))), '\\s+', ' ', 'g')"
+
+
+# Four times the cents, whose interpolated quartiles are whole numbers.
+UNUSUAL_PRICES = f"""
+WITH o AS (SELECT *, {_normalized('product_name')} AS name, CAST(price * 400 AS BIGINT) AS p FROM shop_orders),
+q AS (SELECT name, quantile_cont(p, 0.25) AS q1, quantile_cont(p, 0.5) AS q2, quantile_cont(p, 0.75) AS q3 FROM o GROUP BY name)
+SELECT order_id, product_name, price, q2 / 400 AS median_price
+FROM o JOIN q USING (name) WHERE p < q1 - 3 * (q3 - q1) OR p > q3 + 3 * (q3 - q1)
+"""
+
+CHANNEL_SALES = f"""
+WITH o AS (
+  SELECT 1 AS online, product_name, quantity, CAST(price AS DOUBLE) AS price FROM shop_orders
+  UNION ALL SELECT 0, product_name, quantity, price FROM ({MERGED_UPLOAD_ORDERS}) AS m),
+n AS (SELECT {_normalized('product_name')} AS normalized_name, product_name, count(*) AS orders,
+             count(*) FILTER (WHERE online = 1) AS online_orders, count(*) FILTER (WHERE online = 0) AS store_orders,
+             sum(quantity * online) AS online_units, sum(quantity * (1 - online)) AS store_units, sum(quantity * price) AS revenue
+      FROM o GROUP BY product_name)
+SELECT normalized_name, first(product_name ORDER BY orders DESC, encode(product_name)) AS product_name,
+       CAST(sum(online_orders) AS BIGINT) AS online_orders, CAST(sum(store_orders) AS BIGINT) AS store_orders,
+       CAST(sum(online_units) AS BIGINT) AS online_units, CAST(sum(store_units) AS BIGINT) AS store_units, sum(revenue) AS revenue
+FROM n GROUP BY normalized_name
+"""
+
+# Rejected upload rows whose fields are rewritten and then judged by the same rules.
+_REPAIRED_FIELDS = f"""(
+SELECT file_name, line_no, customer_name, product_name,
+       regexp_replace(trim(order_id, {_WS}), '^#', '') AS order_id,
+       regexp_replace(trim(quantity, {_WS}), '^([+-]?[0-9]+)\\.0+$', '\\1') AS quantity,
+       CASE WHEN NOT contains(price, '.') THEN regexp_replace(trim(ltrim(trim(price, {_WS}), '€'), {_WS}), ',([0-9][0-9])$', '.\\1')
+            WHEN regexp_matches(price, '[0-9],[0-9][0-9][0-9][.,]') THEN replace(ltrim(trim(price, {_WS}), '€'), ',', '')
+            ELSE ltrim(trim(price, {_WS}), '€') END AS price,
+       regexp_replace(trim(order_date, {_WS}), '^(..)/(..)/(....) (..:..)$', '\\3-\\2-\\1 \\4:00') AS order_date
+FROM order_uploads WHERE (file_name, line_no) IN (SELECT file_name, line_no FROM ({UPLOAD_REJECTIONS}) AS x))"""
+REPAIRED_UPLOADS = f"""
+WITH u AS ({_CONFORMED_UPLOADS.replace("FROM order_uploads", f"FROM {_REPAIRED_FIELDS} AS f")})
+SELECT file_name, line_no, order_id, customer_name, product_name, quantity, price, order_date FROM u
+WHERE order_id IS NOT NULL AND length(customer_name) <= 255 AND trim(product_name, {_WS}) <> '' AND quantity > 0
+  AND price > 0 AND price <= 99999999.99 AND (raw_order_date IS NULL OR order_date IS NOT NULL)
+"""

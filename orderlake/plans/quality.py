@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.conform import conform_uploads as conform_upload_rows
 from orderlake.operators.quality import (gold_checks, quality_gate, save_report, silver_report,
                                          upload_constraint_rules, upload_report, upload_row_rules)
-from orderlake.operators.uploads import RAW_COLUMNS, classify_uploads, merge_by_key
+from orderlake.operators.uploads import ORDER_COLUMNS, RAW_COLUMNS, classify_uploads, merge_by_key, repaired_uploads
 from orderlake.plans.batch import gold_rows, silver_rows
-from orderlake.session import run_dir, table_versions
+from orderlake.session import read_version, run_dir, write_version
 from orderlake.sources.tables import read_table
 
 
@@ -78,40 +80,26 @@ def validate_gold(spark: SparkSession, root: str, report: str | None = None) ->
 def quarantine_upload_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Rejected upload rows with the first rule each breaks.
 
-    The uploads are classified in one pass and stored once, split by
-    outcome: accepted rows (conformed) form the silver part, rejected rows
-    keep their raw text and reason in the quarantine part.
+    The uploads are classified in one pass and stored once under ``out``; each screening is a
+    version of its own, so no row of an earlier one is left in it.
     """
     out = out or run_dir(spark, "upload_screening")
-    return screen_uploads(upload_rows(spark, root), out).select("file_name", "line_no", "reason")
+    return rejected_uploads(screen_uploads(upload_rows(spark, root), out)).select("file_name", "line_no", "reason")
 
 
 def screen_uploads(uploads: DataFrame, out: str) -> DataFrame:
-    """Store upload rows split by outcome under ``out``; returns the rejected ones."""
-    classified = classify_uploads(uploads).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")))
-    classified.write.mode("overwrite").partitionBy("outcome").parquet(out)
-    return quarantined_uploads(uploads.sparkSession, out)
-
-
-def _screened(spark: SparkSession, screening: str, outcome: str) -> DataFrame:
-    """One side of a screening run, empty when no row had that outcome."""
-    raw = spark.createDataFrame([], ", ".join(["file_name string", "line_no int", *(f"{c} string" for c in RAW_COLUMNS)]))
-    schema = classify_uploads(raw).withColumn("outcome", F.lit("")).schema
-    return spark.read.schema(schema).parquet(screening).where(F.col("outcome") == outcome)
+    """Upload rows classified by ``classify_uploads``, stored as the next screening under ``out``."""
+    return write_version(classify_uploads(uploads), out)
 
 
-def accepted_uploads(spark: SparkSession, screening: str) -> DataFrame:
-    """Accepted, conformed upload rows of a screening run."""
-    cols = ["file_name", "line_no", "order_id", "customer_name", "product_name", "quantity",
-            "price", "order_date"]
-    return _screened(spark, screening, "accepted").select(*cols)
+def accepted_uploads(screened: DataFrame) -> DataFrame:
+    """Accepted, conformed upload rows of a screening."""
+    return screened.where("reason IS NULL").select("file_name", "line_no", *ORDER_COLUMNS)
 
 
-def quarantined_uploads(spark: SparkSession, screening: str) -> DataFrame:
-    """Rejected upload rows of a screening run, raw text and reason."""
-    cols = ["file_name", "line_no"] + [f"raw_{c}" for c in RAW_COLUMNS] + ["reason"]
-    return _screened(spark, screening, "rejected").select(*cols)
+def rejected_uploads(screened: DataFrame) -> DataFrame:
+    """Rejected upload rows of a screening, raw text and reason."""
+    return screened.where("reason IS NOT NULL").select("file_name", "line_no", *(f"raw_{c}" for c in RAW_COLUMNS), "reason")
 
 
 def merge_uploads_into_orders(spark: SparkSession, root: str, orders: str | None = None,
@@ -122,35 +110,43 @@ def merge_uploads_into_orders(spark: SparkSession, root: str, orders: str | None
     all others kept, in a new version that counts only once it is complete.
     """
     work = run_dir(spark, "upload_merge")
-    screening = screening or f"{work}/screening"
-    orders = orders or f"{work}/orders"
-    quarantine_upload_rows(spark, root, screening)
-    return merge_into_orders(spark, orders, accepted_uploads(spark, screening))
+    screened = screen_uploads(upload_rows(spark, root), screening or f"{work}/screening")
+    return merge_into_orders(spark, orders or f"{work}/orders", accepted_uploads(screened))
 
 
 def merge_into_orders(spark: SparkSession, orders: str, accepted: DataFrame) -> DataFrame:
     """Merge accepted upload rows into the versioned table ``orders`` and return it."""
-    versions = table_versions(spark, orders)
-    current = spark.read.parquet(f"{orders}/v={versions[-1]}") if versions else None
-    version = f"{orders}/v={versions[-1] + 1 if versions else 1}"
-    merge_by_key(current, accepted).write.mode("overwrite").parquet(version)
-    return spark.read.parquet(version)
+    return write_version(merge_by_key(read_version(spark, orders), accepted), orders)
+
+
+def repair_upload_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rejected upload rows that pass once fields only written another way are rewritten.
+
+    They are stored in a table of their own, ready to merge."""
+    work = run_dir(spark, "upload_repair")
+    rejected = rejected_uploads(screen_uploads(upload_rows(spark, root), f"{work}/screening"))
+    raw = rejected.select("file_name", "line_no", *(F.col(f"raw_{c}").alias(c) for c in RAW_COLUMNS))
+    return write_version(repaired_uploads(raw), out or f"{work}/repaired")
 
 
 def load_uploads(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Load each store file behind the quality gate; one row per file with what became of it.
 
-    Every rule is judged on each file's rows alone and the reports are saved first.  A
-    file that fails any rule loads nothing.  Rows of the others are screened, the
-    rejected ones quarantined and the rest merged into the orders table under ``work``.
+    Every rule is judged on each file's rows alone and the reports are saved first, each
+    load's as a version of ``work/reports``.  A file that fails any rule loads nothing.  Rows of
+    the others are screened: the accepted ones are merged into ``work/orders``, and the rejected
+    ones take the place of those that ``work/quarantine`` holds of the same files.
     """
     work = work or run_dir(spark, "upload_load")
     uploads = upload_rows(spark, root)
-    report = save_report(upload_report(uploads, by=("file_name",)), f"{work}/report")
+    report = write_version(upload_report(uploads, by=("file_name",)).coalesce(1), f"{work}/reports")
     files = report.groupBy("file_name").agg(F.count_if(F.col("status") == "FAIL").alias("failed_checks"))
-    loaded = uploads.join(files.where("failed_checks = 0").select("file_name"), "file_name", "left_semi")
-    rejected = screen_uploads(loaded, f"{work}/screening")
-    accepted = accepted_uploads(spark, f"{work}/screening")
+    passed = files.where("failed_checks = 0").select("file_name")
+    screened = screen_uploads(uploads.join(passed, "file_name", "left_semi"), f"{work}/screening")
+    accepted, rejected = accepted_uploads(screened), rejected_uploads(screened)
+    quarantined = read_version(spark, f"{work}/quarantine")
+    others = [] if quarantined is None else [quarantined.join(passed, "file_name", "left_anti")]
+    write_version(reduce(DataFrame.unionByName, others, rejected), f"{work}/quarantine")
     orders = merge_into_orders(spark, f"{work}/orders", accepted)
 
     def per_file(rows: DataFrame, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Defaults of a session built here.  Times display in UTC and AQE is on, so
 # shuffles are coalesced and skewed joins split.
@@ -135,5 +135,21 @@ def table_versions(spark: SparkSession, table: str) -> list[int]:
     return [n for n in numbers if path_exists(spark, f"{table}/v={n}/_SUCCESS")]
 
 
+def read_version(spark: SparkSession, table: str) -> DataFrame | None:
+    """The newest finished version of a versioned table, None before the first."""
+    versions = table_versions(spark, table)
+    return spark.read.parquet(f"{table}/v={versions[-1]}") if versions else None
+
+
+def write_version(df: DataFrame, table: str) -> DataFrame:
+    """Write ``df`` as the next version of a versioned table and return the stored rows.
+
+    Earlier versions stay, so ``df`` may be built from the newest one."""
+    versions = table_versions(df.sparkSession, table)
+    path = f"{table}/v={versions[-1] + 1 if versions else 1}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 __all__ = ["build_session", "apply_job_conf", "shared_dir", "run_dir", "ship_package", "path_exists",
-           "list_dirs", "table_versions"]
+           "list_dirs", "table_versions", "read_version", "write_version"]

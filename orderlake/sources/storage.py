@@ -37,6 +37,23 @@ def append_snapshot(df: DataFrame, root: str, snapshot_id: str) -> int:
     return rows
 
 
+def write_snapshots(rows: DataFrame, root: str) -> DataFrame:
+    """Land rows of several snapshots at once, each under ``root/snapshot_id=<id>``; returns what was landed.
+
+    Only the snapshots that ``rows`` holds are replaced.  Rows are dealt by snapshot into files
+    of even size, so a large snapshot is written by several tasks."""
+    typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in BRONZE_SCHEMA])
+    obs = Observation("snapshots")
+    (typed.hint("rebalance", "snapshot_id").observe(obs, F.collect_set("snapshot_id").alias("ids"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_id").parquet(root))
+    ids = sorted(obs.get["ids"])
+    log.info("landed snapshots %s", ids)
+    if not ids:
+        return rows.sparkSession.createDataFrame([], BRONZE_SCHEMA)
+    return (rows.sparkSession.read.schema(BRONZE_SCHEMA).parquet(root).where(F.col("snapshot_id").isin(ids))
+            .select(*BRONZE_SCHEMA.fieldNames()))
+
+
 def read_snapshot(spark: SparkSession, root: str, snapshot_id: str) -> DataFrame:
     """One landed snapshot, with its label as a column."""
     return (spark.read.schema(BRONZE_SCHEMA).option("basePath", root)

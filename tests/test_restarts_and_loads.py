@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from orderlake.functions.changes import base64_cents, is_json_object, parse_payload, payload_value
 from orderlake.operators.quality import QualityGateError
 from orderlake.operators.requests import parse_requests
-from orderlake.operators.uploads import upload_file_date
+from orderlake.operators.uploads import repaired_uploads, upload_file_date
 from orderlake.plans import batch, changes, pipeline, quality
-from orderlake.session import table_versions
+from orderlake.session import read_version, table_versions
 from orderlake.sources.storage import append_snapshot
 from orderlake.streaming import jobs
 from orderlake.streaming.sources import read_change_stream
@@ -52,7 +52,58 @@ def test_gated_load_takes_only_passing_files(spark, work):
     root = _uploads(spark, work, (good, "7", "1"), (good, "8", "1"), (bad, "9", "1"), (bad, "10", "-1"))
     rows = {r.file_name: tuple(r)[1:] for r in quality.load_uploads(spark, root, f"{work}/load").collect()}
     assert rows == {good: ("LOADED", 0, 2, 0, 2), bad: ("FAILED", 1, 0, 0, 0)}
-    assert spark.read.parquet(f"{work}/load/report").where("status = 'FAIL'").count() == 1
+    assert spark.read.parquet(f"{work}/load/reports/v=1").where("status = 'FAIL'").count() == 1
+
+
+def test_loads_in_turn_keep_their_own_reports_and_quarantine(spark, work):
+    """A faulty file, then another one, then the first corrected."""
+    first, other = "store_1/2026-02-01.csv", "store_2/2026-02-02.csv"
+    out = f"{work}/load"
+
+    def load(name, *rows):
+        # Only the name rule of the screening rejects a blank product, so the file itself passes its gate.
+        root = _uploads(spark, f"{work}/{name}", *rows)
+        lines = spark.read.parquet(f"{root}/order_uploads.parquet").withColumn(
+            "product_name", F.when(F.col("order_id") > 100, " ").otherwise(F.col("product_name")))
+        lines = spark.createDataFrame(lines.collect(), UPLOAD)
+        lines.write.mode("overwrite").parquet(f"{root}/order_uploads.parquet")
+        done = {r.file_name: tuple(r)[1:] for r in quality.load_uploads(spark, root, out).collect()}
+        left = read_version(spark, f"{out}/quarantine").select("file_name", "raw_order_id").collect()
+        return done, sorted(map(tuple, left))
+
+    assert load("a", (first, "1", "1"), (first, "101", "1")) == ({first: ("LOADED", 0, 1, 1, 1)}, [(first, "101")])
+    assert load("b", (other, "2", "1"), (other, "102", "1")) == (
+        {other: ("LOADED", 0, 1, 1, 1)}, [(first, "101"), (other, "102")])
+    assert load("c", (first, "1", "5"), (first, "3", "1")) == ({first: ("LOADED", 0, 2, 0, 2)}, [(other, "102")])
+    assert load("d", (other, "2", "-1"), (other, "103", "1")) == ({other: ("FAILED", 1, 0, 0, 1)}, [(other, "102")])
+    orders = read_version(spark, f"{out}/orders").select("order_id", "quantity").collect()
+    assert sorted(map(tuple, orders)) == [(1, 5), (2, 1), (3, 1)]
+    assert table_versions(spark, f"{out}/reports") == [1, 2, 3, 4]
+    failed = [spark.read.parquet(f"{out}/reports/v={v}").where("status = 'FAIL'").count() for v in (1, 2, 3, 4)]
+    assert failed == [0, 0, 0, 1]
+
+
+def test_a_clean_screening_leaves_no_earlier_rejections(spark, work):
+    bad = _uploads(spark, f"{work}/bad", ("store_1/2026-02-01.csv", "7", "none"))
+    clean = _uploads(spark, f"{work}/clean", ("store_1/2026-02-01.csv", "7", "1"))
+    assert [quality.quarantine_upload_rows(spark, root, f"{work}/out").count() for root in (bad, clean)] == [1, 0]
+
+
+def test_repaired_uploads(spark):
+    good = ("7", "Ann", "Mug", "1", "3.50", "2026-02-01 10:00:00")
+    cases = [  # made-up upload fields: what is typed, and the values they become
+        ({"order_id": " #12 "}, (12, 1, 3.5)), ({"quantity": "2.0"}, (7, 2, 3.5)), ({"price": "€12.50"}, (7, 1, 12.5)),
+        ({"price": "1,299.00"}, (7, 1, 1299.0)), ({"price": "€ 12,50"}, (7, 1, 12.5)), ({"price": "€1,299,000.5"}, (7, 1, 1299000.5)),
+        ({"order_date": "31/01/2026 10:15"}, (7, 1, 3.5)), ({"order_id": "#9", "quantity": "3.00", "price": "12,50"}, (9, 3, 12.5)),
+        # One of two faults can't be repaired, or none.
+        ({"order_id": "#9", "quantity": "many"}, None), ({"quantity": "2.5"}, None), ({"quantity": "0.0"}, None), ({"price": "1,299"}, None),
+        ({"price": "12,34.5"}, None), ({"price": "n/a"}, None), ({"order_date": "31/02/2026 10:15"}, None), ({"order_date": "01/31/2026 10:15"}, None),
+        ({"customer_name": None, "price": "€1.00"}, None), ({"order_id": "##9"}, None)]
+    names = ["order_id", "customer_name", "product_name", "quantity", "price", "order_date"]
+    rows = [("f.csv", i, *(fields.get(n, v) for n, v in zip(names, good))) for i, (fields, _) in enumerate(cases)]
+    found = {r.line_no: r for r in repaired_uploads(spark.createDataFrame(rows, UPLOAD)).collect()}
+    assert {i: (r.order_id, r.quantity, r.price) for i, r in found.items()} == {i: c[1] for i, c in enumerate(cases) if c[1]}
+    assert str(found[6].order_date) == "2026-01-31 10:15:00"
 
 
 def test_upload_day_from_any_file_name(spark):
@@ -108,7 +159,7 @@ def test_trailing_request_text_is_malformed(spark):
     rows = [("a", good), ("b", good + good), ("c", ""), ("d", None), ("e", " ")]
     reasons = parse_requests(spark.createDataFrame(rows, "request_id string, body string"), ["avg_price"])
     assert dict(reasons.select("request_id", "reason").collect()) == {
-        "a": None, "b": "malformed_json", "c": "missing_body", "d": "missing_body", "e": "missing_body"}
+        "a": None, "b": "malformed_json", "c": "missing_body", "d": "missing_body", "e": "malformed_json"}
 
 
 def test_interrupted_history_version_is_ignored(spark, sf001, work):
