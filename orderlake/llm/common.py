@@ -55,15 +55,26 @@ def with_text_columns(df: DataFrame, fields: str, build: Callable[[], Callable[[
     return source.mapInArrow(run, schema)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(df: DataFrame, name: str, free_shuffles: bool = False) -> DataFrame:
     """``df`` written to the shared folder and read back.
 
     This cuts lineage on storage that outlives any executor, and each step
-    that reads the result sees the same rows.
+    that reads the result sees the same rows.  With ``free_shuffles``, the
+    shuffle files of this step go as soon as it is written, so the disk holds
+    those of one step at a time.
     """
-    path = f"{run_dir(df.sparkSession, name)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{run_dir(spark, name)}/table"
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, str(free_shuffles).lower() if free_shuffles else before)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
