@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from orderlake.llm.common import read_table, with_text_columns
+from orderlake.llm.common import read_table, stored, with_text_columns
 
 WORD = re.compile(r"\w+")
 LEAST_WORDS = 50
@@ -134,21 +134,41 @@ def _descend(row: np.ndarray, column: np.ndarray, value: np.ndarray, width: int,
     return at[:width], at[width:]
 
 
+def telling_features(rows: DataFrame) -> np.ndarray:
+    """Features that set toxic texts apart, counted over labelled texts (toxic, text) by Spark.
+
+    These are all that ``fit_severity`` and ``severity_grades`` can use, so no others need to
+    reach the driver."""
+    def build():
+        return lambda texts: [[text_features(t)[0].astype(np.int64) for t in texts]]
+
+    found = with_text_columns(rows, "slots array<long>", build, keep=["toxic"])
+    n = dict(found.groupBy("toxic").count().collect())
+    count = found.select(F.explode("slots").alias("slot"), "toxic").groupBy("slot").agg(
+        F.sum("toxic").alias("high"), F.count("*").alias("total"))
+    rate = n.get(1, 0) / max(1, sum(n.values()))
+    # The limits of ``beyond_chance``, a shade wider for the sake of rounding.
+    apart = count.where((F.col("high") >= 3) & (F.col("high") - rate * F.col("total") >= 3.99 * F.sqrt(rate * (1 - rate) * F.col("total"))))
+    return np.sort(np.array([r.slot for r in apart.select("slot").collect()], np.uint32))
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int) -> tuple[list, list, np.ndarray]:
-    """Features of at most ``per_label`` toxic and as many clean labelled texts, chosen by a hash of the id."""
+    """Telling features of at most ``per_label`` toxic and as many clean labelled texts, chosen by a hash of the id."""
     picked = [labels.where(F.col("toxic") == k).select("doc_id", "toxic").dropDuplicates(["doc_id"])
               .orderBy(F.xxhash64("doc_id")).limit(per_label) for k in (0, 1)]
-    rows = docs.where("text IS NOT NULL").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
+    rows = stored(docs.where("text IS NOT NULL").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
+                  .select(F.col("toxic").cast("int").alias("toxic"), "text", "doc_id"), "toxicity")
+    telling = telling_features(rows)
 
     def build():
         def encode(texts: list) -> list:
             found = [text_features(t) for t in texts]
-            return [[slots.tobytes() for slots, _ in found], [values.tobytes() for _, values in found]]
+            held = [np.isin(slots, telling) for slots, _ in found]
+            return [[slots[h].tobytes() for (slots, _), h in zip(found, held)], [values[h].tobytes() for (_, values), h in zip(found, held)]]
 
         return encode
 
-    found = with_text_columns(rows.select("toxic", "text", "doc_id"), "slots binary, shares binary", build,
-                              keep=["doc_id", "toxic"]).toPandas().sort_values(["doc_id", "slots"])
+    found = with_text_columns(rows, "slots binary, shares binary", build, keep=["doc_id", "toxic"]).toPandas().sort_values(["doc_id", "slots"])
     return ([np.frombuffer(s, np.uint32) for s in found["slots"]],
             [np.frombuffer(s, np.float32) for s in found["shares"]], found["toxic"].to_numpy(np.int64))
 
