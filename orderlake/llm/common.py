@@ -55,6 +55,15 @@ def with_text_columns(df: DataFrame, fields: str, build: Callable[[], Callable[[
     return source.mapInArrow(run, schema)
 
 
+def beside_own_columns(docs: DataFrame, made: tuple[str, ...], stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``stage`` keeps of ``docs``, with its columns unchanged.
+
+    Columns of ``docs`` with names that the stage itself makes (``made``) are set aside meanwhile."""
+    aside = {c: f"_own_{c}" for c in docs.columns if c.lower() in made}
+    kept = stage(docs.withColumnsRenamed(aside))
+    return kept.select(*(F.col(aside.get(c, c)).alias(c) for c in docs.columns))
+
+
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 

@@ -17,7 +17,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from orderlake.llm.common import read_table, with_text_columns
+from orderlake.llm.common import beside_own_columns, read_table, with_text_columns
 
 WINDOW = 8
 BLOCK_WINDOWS = 1_000_000
@@ -200,5 +200,6 @@ def document_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    return find_leaks(docs, read_table(spark, root, "benchmark")).where(F.size("leaks") == 0).select(*docs.columns)
+    """Documents that hold no benchmark item, null and empty texts among them; all columns stay as they are."""
+    benchmark = read_table(spark, root, "benchmark")
+    return beside_own_columns(docs, ("leaks",), lambda rows: find_leaks(rows, benchmark).where(F.size("leaks") == 0))

@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from orderlake.llm.common import read_table, with_text_columns
+from orderlake.llm.common import beside_own_columns, read_table, with_text_columns
 
 UNDETERMINED = "und"
 WINDOW = 256
@@ -124,14 +124,17 @@ def train_network(texts: list[str], labels: list[str], steps: int = 500, batch:
 
 def labelled_sample(docs: DataFrame, allowed: Column, per_language: int = 600, chars: int = 2000) -> pd.DataFrame:
     """At most ``per_language`` labelled texts of each language, chosen by a hash of
-    the text; of each, ``chars`` characters from a hashed position."""
+    the text; of each, ``chars`` characters from a hashed position.
+
+    Each language has one greatest hash, and these few limits are broadcast, so texts
+    are picked where they are read and only the sample is moved."""
     rank = F.xxhash64("text", F.lit(11))
     known = docs.where(allowed & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     order = Window.partitionBy("lang").orderBy("h")
     limits = (known.select("lang", rank.alias("h")).withColumn("n", F.row_number().over(order))
               .where(F.col("n") <= per_language).groupBy("lang").agg(F.max("h").alias("limit")))
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - chars, F.lit(1)).cast("long")).cast("int")
-    return (known.join(limits, "lang").where(rank <= F.col("limit"))
+    return (known.join(F.broadcast(limits), "lang").where(rank <= F.col("limit"))
             .select("lang", F.col("text").substr(start + 1, F.lit(chars)).alias("text"), rank.alias("h"))
             .dropDuplicates(["lang", "h"]).toPandas().sort_values(["lang", "h"]))
 
@@ -179,10 +182,16 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return predict_language(rows, network, keep=["doc_id", "held_out"])
 
 
-def keep_identified(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose text has an identifiable language; the others go."""
+def keep_identified(spark: SparkSession, docs: DataFrame, root: str, above_chance: float = 1.5) -> DataFrame:
+    """Documents whose language the network can place; the others go.
+
+    Null texts and texts without a letter go, and so do those whose likeliest language has less
+    than ``above_chance`` times the probability that each would have by chance.  Without labels
+    to learn from, every text with a letter stays.  All columns stay as they are.
+    """
     network = fit_language_model(docs)
     if network is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    columns = docs.columns
-    return predict_language(docs, network).where(F.col("lang_pred") != UNDETERMINED).select(*columns)
+    least = min(1.0, above_chance / len(network.labels)) if len(network.labels) > 1 else 0.0
+    return beside_own_columns(docs, ("lang_pred", "score"), lambda rows: predict_language(rows, network).where(
+        (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least)))

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from orderlake.llm.common import connected_components, prepare, read_table, stored, with_text_columns
+from orderlake.llm.common import beside_own_columns, connected_components, prepare, read_table, stored, with_text_columns
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -240,7 +240,12 @@ def document_classes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each class: the one of least id.  Rows without words all stay."""
+    """One document of each class: the one of least id.  Rows without words all stay, and all columns as they are."""
+    return beside_own_columns(docs, ("text_hash",), first_of_classes)
+
+
+def first_of_classes(docs: DataFrame) -> DataFrame:
+    """``docs`` without all but one document of each class; a column ``text_hash`` is added."""
     classes = stored(duplicate_classes(docs), "duplicates")
     named = [F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")]
     dropped = classes.where("NOT (doc_id <=> class_id AND text_hash = class_hash)").select(*named).distinct()
@@ -252,4 +257,4 @@ def keep_one_per_class(spark: SparkSession, docs: DataFrame, root: str) -> DataF
         kept = kept.join(repeated, same_row(), "left").withColumn("_row", F.when(
             F.col("_copies").isNull(), F.monotonically_increasing_id()).otherwise(-1)).dropDuplicates(
             ["doc_id", "text_hash", "_row"])
-    return kept.select(*docs.columns)
+    return kept
