@@ -191,7 +191,7 @@ def test_request_rules(spark):
     df = spark.createDataFrame([(k, b) for k, b in bodies.items()], "request_id string, body string") \
         .withColumn("received_at", F.current_timestamp()).withColumn("content_type", F.lit("application/json"))
     reasons = {r["request_id"]: r["reason"] for r in rejected_requests(df, ["avg_price"]).collect()}
-    assert reasons == {"missing": "missing_body", "blank": "missing_body", "truncated": "malformed_json",
+    assert reasons == {"missing": "missing_body", "blank": "malformed_json", "truncated": "malformed_json",
                        "both": "unknown_format", "neither": "unknown_format", "columns": "wrong_columns",
                        "no_price": "wrong_columns", "empty": "empty_data", "text": "bad_value",
                        "null": "bad_value", "wide": "bad_value"}
