@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.casts import wall_clock_as_utc
 from orderlake.operators import changes as ops
 from orderlake.operators.aggregates import product_stats
+from orderlake.operators.fields import event_layouts, layout_fields
 from orderlake.schemas import BRONZE_SCHEMA
 from orderlake.session import run_dir, table_versions
 from orderlake.sources.storage import replace_table, write_snapshots
@@ -131,3 +132,9 @@ def snapshots_from_changes(spark: SparkSession, root: str, bronze: str | None =
 def cancelled_product_sales(spark: SparkSession, root: str) -> DataFrame:
     """Orders, units and value each product lost to deleted orders."""
     return ops.cancelled_sales(ops.usable_events(change_records(spark, root)))
+
+
+def change_event_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Every field path and JSON type in the change events, with its records and first and last time."""
+    layouts = replace_table(event_layouts(change_records(spark, root)), f"{run_dir(spark, 'change_event_fields')}/layouts")
+    return layout_fields(layouts)

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.casts import week_start
+from orderlake.functions.casts import snapshot_time, week_start
 from orderlake.operators import demand as dm
 from orderlake.operators.dedupe import latest_per_key
+from orderlake.operators.forecast import choose_look_back, next_week, weekly_series
 from orderlake.operators.lines import fit_lines
+from orderlake.operators.names import with_normalized_name
 from orderlake.operators.requests import daily_scoring, earliest_per_request, rejected_requests, request_prices
 from orderlake.plans.batch import bronze_rows, deduplicated_gold_rows, gold_rows, product_stats_by_snapshot
 from orderlake.schemas import GOLD_COLUMNS
-from orderlake.session import run_dir
+from orderlake.session import run_dir, write_version
 from orderlake.sources.models import ModelStore
 from orderlake.sources.tables import read_table
 
@@ -209,3 +213,107 @@ def backtest_demand_model(spark: SparkSession, root: str) -> DataFrame:
     """The demand model of each landing, tested on the gold of the next."""
     gold = _stored(product_stats_by_snapshot(spark, root), f"{run_dir(spark, 'backtest_demand_model')}/gold")
     return backtest_lines(gold)
+
+
+PROMOTION_SCHEMA = ("snapshot_id string, slope double, intercept double, mse double, production_mse double, "
+                    "promoted boolean, production_snapshot_id string")
+# A new version may be worse by this share of the production version's error.
+TOLERANCE = 1e-6
+
+
+def landing_errors(gold: DataFrame) -> DataFrame:
+    """The line trained on each snapshot's gold, with what the errors of any other line on its test rows follow from.
+
+    Per snapshot_id: slope, intercept, n_train, n_test, mse, and over the test rows the mean error
+    and the mean, variance and covariance (with the error) of the feature.  Snapshots without a
+    training row are left out.
+    """
+    split = dm.holdout_split(gold, by=("snapshot_id",))
+    lines = fit_lines(split.where("NOT is_test"), ["snapshot_id"], dm.FEATURE, dm.LABEL).select(
+        "snapshot_id", "slope", "intercept", F.col("points").alias("n_train"))
+    x = F.col(dm.FEATURE)
+    error = F.col(dm.LABEL) - (F.col("intercept") + F.col("slope") * x)
+    return split.where("is_test").join(lines, "snapshot_id").withColumn("error", error).groupBy(
+        "snapshot_id", "slope", "intercept", "n_train").agg(
+        F.count("*").alias("n_test"), F.avg(F.col("error") * F.col("error")).alias("mse"), F.avg("error").alias("error"),
+        F.avg(x).alias("x"), F.var_pop(x).alias("var_x"), F.covar_pop(x, F.col("error")).alias("covar"))
+
+
+def error_of_line(landing: dict, slope: float, intercept: float) -> float:
+    """Mean squared error of another line on a landing's test rows."""
+    tilt = landing["slope"] - slope
+    shift = landing["intercept"] - intercept + tilt * landing["x"]
+    return (landing["mse"] + 2 * shift * landing["error"] + 2 * tilt * landing["covar"]
+            + shift * shift + tilt * tilt * landing["var_x"])
+
+
+def promote_versions(landings: list[dict]) -> list[dict]:
+    """Decide at each landing, oldest first, whether its new version replaces the one in production."""
+    production, decided = None, []
+    for landing in landings:
+        before = None if production is None else error_of_line(landing, production["slope"], production["intercept"])
+        promoted = before is None or landing["mse"] <= before * (1 + TOLERANCE)
+        production = landing if promoted else production
+        decided.append({**landing, "production_mse": before, "promoted": promoted,
+                        "production_snapshot_id": production["snapshot_id"]})
+    return decided
+
+
+def promote_demand_model(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
+    """The demand model retrained at each landing; a version enters production only if it predicts no worse.
+
+    Every version is saved with its metrics and its stage: production, archived or rejected.
+    Only one row per landing reaches the driver."""
+    work = run_dir(spark, "promote_demand_model")
+    gold = _stored(product_stats_by_snapshot(spark, root), f"{work}/gold")
+    unknown = gold.where(F.col(dm.FEATURE).isNull() | F.col(dm.LABEL).isNull())
+    if not unknown.isEmpty():
+        raise dm.TrainingError(f"NULL {dm.FEATURE} or {dm.LABEL} in gold")
+    decided = promote_versions([r.asDict() for r in landing_errors(gold).orderBy("snapshot_id").collect()])
+    if decided:
+        store = ModelStore(spark, models or f"{work}/models")
+        former = store.production_version()
+        versions = store.save_versions([{**d, "model_type": MODEL_TYPE} for d in decided], INPUT_SCHEMA, OUTPUT_SCHEMA)
+        stages = {v: "archived" if d["promoted"] else "rejected" for v, d in zip(versions, decided)}
+        newest = max(v for v, d in zip(versions, decided) if d["promoted"])
+        store.set_stages({**({former: "archived"} if former else {}), **stages, newest: "production"})
+    columns = [c.split(" ")[0] for c in PROMOTION_SCHEMA.split(", ")]
+    return spark.createDataFrame([tuple(d[c] for c in columns) for d in decided], PROMOTION_SCHEMA)
+
+
+def forecast_product_demand(spark: SparkSession, root: str, models: str | None = None, forecasts: str | None = None) -> DataFrame:
+    """Each product's units of the last full week, with the forecast made for it from the weeks before.
+
+    Saves the look-back chosen as a new model version with its error, and a forecast for the
+    week after (normalized_name, week, prediction) as the next version of ``forecasts``."""
+    work = run_dir(spark, "forecast_product_demand")
+    bronze = bronze_rows(spark, root).select("order_id", "snapshot_id", "product_name", "quantity", "order_date")
+    newest = bronze.agg(F.max("snapshot_id").alias("id")).select(
+        F.date_sub(week_start(snapshot_time(F.col("id")).cast("date")), 7)).first()[0]
+    if newest is None:
+        return spark.createDataFrame([], "normalized_name string, week date, units bigint, prediction double")
+    orders = latest_per_key(bronze, "order_id", "snapshot_id").where("order_date IS NOT NULL")
+    # One row per spelling and week is left before names are normalized.
+    spelled = orders.groupBy("product_name", week_start(F.col("order_date").cast("date")).alias("week")).agg(F.sum("quantity").alias("units"))
+    spelled = _stored(spelled, f"{work}/spelled")
+    names = with_normalized_name(spelled.select("product_name").distinct())
+    named = spelled.join(names, spelled["product_name"].eqNullSafe(names["product_name"]))
+    weekly = _stored(named.groupBy("normalized_name", "week").agg(F.coalesce(F.sum("units"), F.lit(0)).alias("units")), f"{work}/weekly")
+
+    series = _stored(weekly_series(weekly, "normalized_name", newest), f"{work}/series")
+    look_back, _ = choose_look_back(series)
+    actual = weekly.where(F.col("week") == F.lit(newest)).select(F.col("normalized_name").alias("name"), F.col("units").alias("sold"))
+    tested = _stored(series.join(actual, F.col("normalized_name").eqNullSafe(F.col("name")), "left").select(
+        "normalized_name", F.lit(newest).alias("week"), F.coalesce("sold", F.lit(0)).cast("bigint").alias("units"),
+        next_week(F.col("series"), F.lit(look_back)).cast("double").alias("prediction")), f"{work}/tested")
+
+    error = F.col("units") - F.col("prediction")
+    scores = tested.agg(F.avg(F.abs(error)).alias("mae"), F.avg(error * error).alias("mse"), F.count("*").alias("n_test")).first()
+    store = ModelStore(spark, models or f"{work}/models")
+    store.save_lines(spark.createDataFrame([(look_back,)], "look_back_weeks int"), "MedianOfLastWeeks",
+                     [{"name": "normalized_name", "type": "string"}], OUTPUT_SCHEMA, scores.asDict())
+    coming = newest + timedelta(days=7)
+    write_version(weekly_series(weekly, "normalized_name", coming).select(
+        "normalized_name", F.lit(coming).alias("week"), next_week(F.col("series"), F.lit(look_back)).alias("prediction")),
+        forecasts or f"{work}/forecasts")
+    return tested

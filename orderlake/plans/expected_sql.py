@@ -654,3 +654,51 @@ SELECT file_name, line_no, order_id, customer_name, product_name, quantity, pric
 WHERE order_id IS NOT NULL AND length(customer_name) <= 255 AND trim(product_name, {_WS}) <> '' AND quantity > 0
   AND price > 0 AND price <= 99999999.99 AND (raw_order_date IS NULL OR order_date IS NOT NULL)
 """
+
+# Every product of gold over the replayed orders, predicted unless a value of gold fails a check.
+CHANGE_PREDICTIONS = f"""
+WITH s AS ({_split_of(GOLD_FROM_CHANGES)}), fit AS ({_fit_of(_split_of(GOLD_FROM_CHANGES))}),
+g AS (SELECT bool_and(total_quantity IS NOT NULL AND coalesce(avg_price BETWEEN 0 AND 100000, false)) AS good FROM s)
+SELECT product_name, total_quantity, avg_price, total_orders, CASE WHEN good THEN intercept + slope * avg_price END AS prediction
+FROM s, fit, g
+"""
+
+# Field paths of the events, found by descending from each object to its members.
+EVENT_FIELDS = f"""
+WITH RECURSIVE e AS (SELECT "timestamp", partition, "offset", txt::JSON AS j FROM ({_EVENTS}) AS v WHERE is_object),
+f AS (
+  SELECT "timestamp", partition, "offset", k AS path, json_extract(j, '$."' || k || '"') AS j
+  FROM (SELECT *, unnest(json_keys(j)) AS k FROM e) AS top
+  UNION ALL
+  SELECT "timestamp", partition, "offset", path || '.' || k, json_extract(j, '$."' || k || '"')
+  FROM (SELECT *, unnest(json_keys(j)) AS k FROM f WHERE json_type(j) = 'OBJECT') AS inner_fields)
+SELECT path, CASE json_type(j) WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+                               WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type,
+       count(*) AS records, min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM f GROUP BY ALL
+"""
+
+CUSTOMER_RETENTION = f"""
+WITH o AS (SELECT DISTINCT {_normalized('customer_name')} AS customer, CAST(date_trunc('week', order_date) AS DATE) AS week
+           FROM shop_orders WHERE order_date IS NOT NULL),
+c AS (SELECT customer, min(week) AS cohort_week FROM o GROUP BY customer),
+n AS (SELECT cohort_week, count(*) AS cohort_customers FROM c GROUP BY cohort_week)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_later, cohort_customers, count(*) AS active_customers,
+       count(*) / cohort_customers AS retention
+FROM o JOIN c USING (customer) JOIN n USING (cohort_week) GROUP BY cohort_week, week, cohort_customers
+"""
+
+BOUGHT_TOGETHER = f"""
+WITH b AS (SELECT DISTINCT {_normalized('customer_name')} AS customer, {_normalized('product_name')} AS product FROM shop_orders),
+n AS (SELECT product, count(*) AS buyers FROM b GROUP BY product)
+SELECT x.product AS product_a, y.product AS product_b, nx.buyers AS buyers_a, ny.buyers AS buyers_b, count(*) AS common_buyers,
+       count(*) * (SELECT count(DISTINCT customer) FROM b) / (nx.buyers * ny.buyers) AS lift
+FROM b AS x JOIN b AS y ON x.customer = y.customer AND encode(x.product) < encode(y.product)
+JOIN n AS nx ON nx.product = x.product JOIN n AS ny ON ny.product = y.product GROUP BY x.product, y.product, nx.buyers, ny.buyers
+"""
+
+REDACTED_SNAPSHOTS = """
+SELECT snapshot_id, order_id, CASE WHEN order_id NOT IN (SELECT order_id FROM shop_orders) THEN '[deleted]' ELSE customer_name END AS customer_name,
+       product_name, quantity, price, order_date
+FROM order_snapshots
+"""

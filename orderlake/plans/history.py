@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import snapshots as snap
 from orderlake.operators.names import name_variants
+from orderlake.operators.redaction import deleted_orders, named_copies, without_names
 from orderlake.plans.batch import bronze_rows
+from orderlake.session import run_dir
+from orderlake.sources.storage import read_bronze, replace_snapshots, replace_table
 from orderlake.sources.tables import scan_order_source
 
 
@@ -48,3 +51,24 @@ def reconcile_snapshot_with_source(spark: SparkSession, root: str) -> DataFrame:
 def product_name_variants(spark: SparkSession, root: str) -> DataFrame:
     """Product names that differ only in case, spacing or Unicode form."""
     return name_variants(scan_order_source(spark, root))
+
+
+def redact_deleted_orders(spark: SparkSession, root: str, bronze: str | None = None, report: str | None = None) -> DataFrame:
+    """Bronze without the customer names of orders since deleted at the source.
+
+    In the partitioned table ``bronze``, only snapshots that hold such a name are replaced, from
+    a staged copy.  Without one, the redacted rows of ``order_snapshots`` are written to a table
+    of their own.  ``report`` receives the number of rows redacted per snapshot."""
+    work = run_dir(spark, "redact_deleted_orders")
+    stored = bronze_rows(spark, root) if bronze is None else read_bronze(spark, bronze)
+    deleted = replace_table(deleted_orders(stored, scan_order_source(spark, root)), f"{work}/deleted")
+    counts = named_copies(stored, deleted).groupBy("snapshot_id").agg(F.count("*").alias("redacted_rows"))
+    counts = replace_table(counts, report or f"{work}/report")
+    if bronze is None:
+        return replace_snapshots(without_names(stored, deleted), f"{work}/bronze").select(*stored.columns)
+    affected = [r.snapshot_id for r in counts.collect()]  # at most one entry per landing
+    if affected:
+        # Staged first: a snapshot can't be read and replaced in the same step.
+        staged = replace_table(without_names(stored.where(F.col("snapshot_id").isin(affected)), deleted), f"{work}/staged")
+        replace_snapshots(staged, bronze)
+    return read_bronze(spark, bronze).select(*stored.columns)

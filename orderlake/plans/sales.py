@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.operators.customers import bought_together, product_buyers, purchases, weekly_retention
 from orderlake.operators.names import with_normalized_name
 from orderlake.operators.prices import unusual_prices
 from orderlake.operators.sales import channel_sales
@@ -26,3 +27,16 @@ def all_channel_product_sales(spark: SparkSession, root: str, gold: str | None =
     gold = gold or run_dir(spark, "gold_all_channels")
     channels = {"online": scan_order_source(spark, root), "store": merge_uploads_into_orders(spark, root)}
     return replace_table(channel_sales(channels), gold)
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per week of first order: how many of its customers ordered again in each later week."""
+    return weekly_retention(scan_order_source(spark, root))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that the same customers buy, and how much more often than by chance."""
+    work = run_dir(spark, "products_bought_together")
+    bought = replace_table(purchases(scan_order_source(spark, root)), f"{work}/purchases")
+    products = replace_table(product_buyers(bought), f"{work}/products")
+    return bought_together(bought, products, bought.select("customer").distinct().count())

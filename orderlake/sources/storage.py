@@ -54,6 +54,13 @@ def write_snapshots(rows: DataFrame, root: str) -> DataFrame:
             .select(*BRONZE_SCHEMA.fieldNames()))
 
 
+def replace_snapshots(rows: DataFrame, root: str) -> DataFrame:
+    """Write bronze rows as they are, with all their columns, in place of the snapshots they belong to; returns the table."""
+    (rows.hint("rebalance", "snapshot_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("snapshot_id").parquet(root))
+    return read_bronze(rows.sparkSession, root)
+
+
 def read_snapshot(spark: SparkSession, root: str, snapshot_id: str) -> DataFrame:
     """One landed snapshot, with its label as a column."""
     return (spark.read.schema(BRONZE_SCHEMA).option("basePath", root)
