@@ -1,12 +1,17 @@
 """Chat records of any known layout formatted as training text.
 
 A record is a VARIANT.  The nested field paths of each record are hashed to a
-fingerprint that selects a declared mapping to canonical turns (role, text).
+fingerprint that selects a declared mapping to canonical turns (role, text).  A
+record with further fields, such as an id, is given the layout it contains.
 Turns are then joined with marks.  Everything here is a SQL expression.
 """
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 START, SAYS, DONE = "<|turn|>", "<|says|>", "<|done|>"
@@ -49,20 +54,37 @@ def fingerprint(record: Column) -> Column:
     return F.xxhash64(F.regexp_replace(F.schema_of_variant(record), TYPES, ""))
 
 
+def contains_layout(record: Column, paths: str) -> Column:
+    """Whether a record holds all field paths of a layout; of a list, its first element counts, and an empty one will do."""
+    listed = re.fullmatch(r"OBJECT<(\w+): ARRAY<OBJECT<(.*)>>>", paths)
+    start, fields = (f"$.{listed[1]}[0].", listed[2]) if listed else ("$.", paths[len("OBJECT<"):-1])
+    held = reduce(and_, (F.try_variant_get(record, start + f, "variant").isNotNull() for f in fields.split(", ")))
+    if not listed:
+        return held
+    return held | F.coalesce(F.size(F.try_variant_get(record, f"$.{listed[1]}", "array<variant>")) == 0, F.lit(False))
+
+
 def canonical_turns(records: DataFrame) -> DataFrame:
-    """Turns (conv_id, turn, role, text) of records (conv_id, record VARIANT).
+    """Turns (conv_id, turn, role, text, known) of records (conv_id, record VARIANT).
 
     A conversation may be one record or one record per turn.  Null roles and texts
-    become empty.  A record of an unknown layout gives one row with a null turn, so
-    it can be counted and never vanishes.
+    become empty, and fields of no layout are ignored.  Where a record contains several
+    layouts, the one with the most fields counts.  A record of an unknown layout gives one row
+    with a null turn and ``known`` false, so it can be counted and never vanishes; one with an
+    empty list of turns gives such a row with ``known`` true.
     """
     # Inside a one-element generator the fingerprint is computed once per record.
-    rows = records.select("conv_id", "record", F.explode(F.array(fingerprint(F.col("record")))).alias("layout"))
+    rows = records.select("conv_id", "record", F.explode(F.array(fingerprint(F.col("record")))).alias("own"))
+    exact = reduce(or_, (F.col("own") == F.xxhash64(F.lit(paths)) for paths in LAYOUTS))
+    layout = F.when(exact, F.col("own"))
+    for paths in sorted(LAYOUTS, key=lambda p: -p.count(",")):
+        layout = layout.when(contains_layout(F.col("record"), paths), F.xxhash64(F.lit(paths)))
+    rows = rows.select("conv_id", "record", F.explode(F.array(layout)).alias("layout"))
     turns = F.lit(None).cast(TURNS)
     for paths, mapping in LAYOUTS.items():
         turns = F.when(F.col("layout") == F.xxhash64(F.lit(paths)), F.expr(mapping).cast(TURNS)).otherwise(turns)
-    return (rows.select("conv_id", F.explode_outer(turns).alias("t"))
-            .selectExpr("conv_id", "t.turn", "coalesce(t.role, '') AS role", "coalesce(t.text, '') AS text"))
+    return (rows.select("conv_id", F.col("layout").isNotNull().alias("known"), F.explode_outer(turns).alias("t"))
+            .selectExpr("conv_id", "t.turn", "coalesce(t.role, '') AS role", "coalesce(t.text, '') AS text", "known"))
 
 
 def escaped(text: Column) -> Column:
@@ -78,13 +100,12 @@ def format_turns(turns: DataFrame) -> DataFrame:
     """One row per conversation: conv_id, ``formatted`` and ``loss`` (start and length of each assistant text in it).
 
     Turns follow their number, then role and text, so ties and repeated rows have one
-    order.  Unknown layouts (null turn) are left out.
+    order.  Unknown layouts are left out; a conversation without turns is an empty text.
     """
-    known = turns.where("turn IS NOT NULL")
-    said = known.select("conv_id", "turn", "role", "text", escaped(F.col("text")).alias("body"),
+    said = turns.where("known").select("conv_id", "turn", "role", "text", escaped(F.col("text")).alias("body"),
                         F.concat(F.lit(START), escaped(F.col("role")), F.lit(SAYS)).alias("head"))
-    whole = said.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text", "head", "body")))
-                                        .alias("turns"))
+    whole = said.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.when(
+        F.col("turn").isNotNull(), F.struct("turn", "role", "text", "head", "body")))).alias("turns"))
     # Running sum of the formatted lengths: where each turn begins.
     numbered = whole.select("conv_id", F.concat_ws("", F.transform("turns", lambda t: F.concat(
         t["head"], t["body"], F.lit(DONE)))).alias("formatted"), F.expr(f"""
