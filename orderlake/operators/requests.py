@@ -9,15 +9,13 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.changes import is_json_object, parse_payload, payload_value
 
 SPLIT = "dataframe_split"
 RECORDS = "dataframe_records"
-# The order in which rows of one request come first, in batch and stream alike.
-FIRST_BY = ("received_at", "body", "content_type")
 _NUMBER = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
@@ -25,12 +23,18 @@ def _is_number(v):
     return F.coalesce(F.schema_of_variant(v).rlike(_NUMBER), F.lit(False))
 
 
+def arrival(requests: DataFrame) -> Column:
+    """What decides which row of a request came first: its time, then a digest of what it says."""
+    said = [c for c in ("body", "content_type") if c in requests.columns]
+    return F.struct("received_at", F.xxhash64(*said).alias("digest"))
+
+
 def earliest_per_request(requests: DataFrame) -> DataFrame:
-    """Only the earliest received row of each request_id (retries add nothing);
-    of rows received at once, the least body and content type."""
-    first = [c for c in FIRST_BY if c in requests.columns]
-    rest = [c for c in requests.columns if c not in ("request_id", *first)]
-    return (requests.groupBy("request_id").agg(F.min(F.struct(*first, *rest)).alias("_r"))
+    """Only the earliest received row of each request_id, so retries add nothing.
+
+    Of rows received at once, the one of least ``arrival``, in batch and stream alike."""
+    rest = [c for c in requests.columns if c != "request_id"]
+    return (requests.groupBy("request_id").agg(F.min_by(F.struct(*rest), arrival(requests)).alias("_r"))
             .select("request_id", "_r.*").select(*requests.columns))
 
 
@@ -80,8 +84,9 @@ def rejected_requests(requests: DataFrame, input_columns: list[str]) -> DataFram
             .filter(F.col("reason").isNotNull()).select("request_id", "reason"))
 
 
-def request_prices(requests: DataFrame, input_columns: list[str], keep_rejected: bool = False) -> DataFrame:
-    """One row per price of each scorable request: request_id, position, avg_price.
+def request_prices(requests: DataFrame, input_columns: list[str], keep_rejected: bool = False,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per price of each scorable request: request_id, the columns ``keep``, position, avg_price.
 
     With ``keep_rejected``, a request that cannot be scored gives one row
     without position and price."""
@@ -90,8 +95,8 @@ def request_prices(requests: DataFrame, input_columns: list[str], keep_rejected:
         prices = F.posexplode_outer(F.when(F.col("reason").isNull(), F.col("prices")))
     else:
         parsed, prices = parsed.filter(F.col("reason").isNull()), F.posexplode("prices")
-    return parsed.select("request_id", prices.alias("position", "_p")).select(
-        "request_id", F.col("position").cast("int").alias("position"),
+    return parsed.select("request_id", *keep, prices.alias("position", "_p")).select(
+        "request_id", *keep, F.col("position").cast("int").alias("position"),
         F.try_variant_get("_p", "$", "double").alias(input_columns[0]))
 
 

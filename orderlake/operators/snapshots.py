@@ -96,21 +96,20 @@ def late_arrivals(bronze: DataFrame) -> DataFrame:
     """Orders dated before snapshots that did not yet hold them.
 
     ``missed_snapshots`` counts landings at or after the order's date and
-    before its first snapshot.  Landing times travel as one sorted array
-    evaluated once as a scalar subquery: one entry per landing.
+    before its first snapshot.  An order is late if the landing before its first one
+    already was; only for those are the landings, one array entry each, counted.
     """
-    times = bronze.agg(
-        F.sort_array(F.collect_set(snapshot_time(F.col("snapshot_id")))).alias("t")).scalar()
+    landings = bronze.select("snapshot_id").distinct().select("snapshot_id", snapshot_time(F.col("snapshot_id")).alias("_landed"))
+    # One row per landing, so the unpartitioned window stays small.
+    previous = landings.where("_landed IS NOT NULL").select(
+        F.col("snapshot_id").alias("first_snapshot_id"), "_landed", F.lag("_landed").over(Window.orderBy("_landed")).alias("_before"))
+    times = landings.agg(F.collect_set("_landed")).scalar()
     first = (bronze.groupBy("order_id")
              .agg(F.min("snapshot_id").alias("first_snapshot_id"),
                   F.min_by("order_date", "snapshot_id").alias("order_date")))
-    first_time = snapshot_time(F.col("first_snapshot_id"))
-    missed = F.size(F.filter("_times", lambda t: (t >= F.col("order_date")) & (t < first_time)))
-    return (first.filter(F.col("order_date").isNotNull())
-            .withColumn("_times", times)
-            .select("order_id", "order_date", "first_snapshot_id",
-                    missed.cast("bigint").alias("missed_snapshots"))
-            .filter(F.col("missed_snapshots") >= 1))
+    late = first.join(previous, "first_snapshot_id").where(F.col("order_date") <= F.col("_before")).withColumn("_times", times)
+    missed = F.size(F.filter("_times", lambda t: (t >= F.col("order_date")) & (t < F.col("_landed"))))
+    return late.select("order_id", "order_date", "first_snapshot_id", missed.cast("bigint").alias("missed_snapshots"))
 
 
 def reconcile(snapshot: DataFrame, source: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from orderlake.operators import changes as ops
 from orderlake.operators.aggregates import product_stats
 from orderlake.operators.fields import event_layouts, layout_fields
 from orderlake.schemas import BRONZE_SCHEMA
-from orderlake.session import run_dir, table_versions
+from orderlake.session import list_dirs, run_dir, table_versions
 from orderlake.sources.storage import replace_table, write_snapshots
 from orderlake.sources.tables import read_table, scan_order_source
 
@@ -45,19 +45,38 @@ def product_stats_from_changes(spark: SparkSession, root: str) -> DataFrame:
     return product_stats(ops.apply_changes(change_records(spark, root)))
 
 
-def merge_into_history(spark: SparkSession, history: str, records: DataFrame) -> DataFrame:
-    """Merge change records into the history table at ``history``.
+# Orders whose ids lie in one range of the history table.  Ids rise with time, and changes mostly
+# concern recent orders, so a merge touches few ranges.
+ORDERS_PER_RANGE = 10_000_000
 
-    The table is versioned (``v=<n>``): each merge writes the next version
-    from the newest one, so a failed merge leaves the table as it was.
-    Returns the new version's rows.
+
+def _newest_ranges(spark: SparkSession, history: str) -> dict[int, str]:
+    """Where the newest finished copy of each range of the history table lies."""
+    return {int(folder.split("=")[1]): f"{history}/v={version}/{folder}" for version in table_versions(spark, history)
+            for folder in list_dirs(spark, f"{history}/v={version}") if folder.startswith("range=")}
+
+
+def merge_into_history(spark: SparkSession, history: str, records: DataFrame,
+                       orders_per_range: int = ORDERS_PER_RANGE) -> DataFrame:
+    """Merge change records into the history table at ``history`` and return all its rows.
+
+    The table is kept by range of order ids, which must stay as wide as at the first merge.
+    Each merge writes, as version ``v=<n>``, only the ranges that the records touch; of each range
+    the newest finished version counts, so a failed merge leaves the table as it was.
     """
-    versions = table_versions(spark, history)
-    stored = spark.read.parquet(f"{history}/v={versions[-1]}") if versions else None
-    nxt = (versions[-1] + 1) if versions else 1
-    ops.merge_history(stored, ops.history_events(records)).write.mode("overwrite").parquet(
-        f"{history}/v={nxt}")
-    return spark.read.parquet(f"{history}/v={nxt}")
+    in_range = F.floor(F.col("order_key") / F.lit(orders_per_range))
+    entries = replace_table(ops.history_events(records), f"{run_dir(spark, 'history_entries')}/entries")
+    touched = {r[0] for r in entries.select(in_range).distinct().collect()}
+    ranges = _newest_ranges(spark, history)
+    old = [path for number, path in ranges.items() if number in touched]
+    merged = ops.merge_history(spark.read.parquet(*old) if old else None, entries)
+    if touched:
+        versions = table_versions(spark, history)
+        # A static overwrite marks the version as finished; a dynamic one would not.
+        (merged.withColumn("range", in_range).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("range").parquet(f"{history}/v={versions[-1] + 1 if versions else 1}"))
+        ranges = _newest_ranges(spark, history)
+    return spark.read.schema(merged.schema).parquet(*ranges.values()) if ranges else merged
 
 
 def order_history_from_changes(spark: SparkSession, root: str, history: str | None = None) -> DataFrame:

@@ -8,7 +8,9 @@ from datetime import datetime, timezone
 from decimal import Decimal
 
 from orderlake.operators import changes as ops
+from orderlake.plans import changes
 from orderlake.schemas import CHANGE_RECORD_SCHEMA
+from orderlake.session import list_dirs
 from orderlake.sources.storage import write_snapshots
 from orderlake.streaming import jobs
 
@@ -90,3 +92,18 @@ def test_hourly_sales_over_restarts_and_late_copies(spark, work):
     found = jobs.read_hourly_sales(spark, f"{work}/hourly").selectExpr("unix_millis(hour)", "orders", "units", "revenue").collect()
     assert sorted(map(tuple, found)) == [(MONDAY, 2, 3, 20.0), (MONDAY + 3_600_000, 2, 5, 11.0)]
     assert jobs.read_hourly_sales(spark, f"{work}/none").count() == 0
+
+
+def test_history_rewrites_only_touched_ranges(spark, work):
+    def merge(*values):
+        found = changes.merge_into_history(spark, f"{work}/history", records(spark, *values), orders_per_range=10)
+        return {(r.order_id, r.lsn, r.quantity, r.valid_to and r.valid_to.day) for r in ops.history_versions(found).collect()}
+
+    def ranges(version):
+        return {d for d in list_dirs(spark, f"{work}/history/v={version}")}
+
+    assert merge(None, b"broken") == set()
+    first = merge(event("c", 1, 10, MONDAY), event("c", 25, 11, MONDAY, quantity=4), event("c", 2, 12, MONDAY))
+    assert first == {(1, 10, 1, None), (25, 11, 4, None), (2, 12, 1, None)} and ranges(1) == {"range=0", "range=2"}
+    second = merge(event("d", 25, 30, MONDAY + 2 * DAY), event("u", 25, 20, MONDAY + DAY, quantity=5), event("c", 25, 11, MONDAY, quantity=4))
+    assert second == {(1, 10, 1, None), (25, 11, 4, 6), (25, 20, 5, 7), (2, 12, 1, None)} and ranges(2) == {"range=2"}
