@@ -117,6 +117,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names one file, in whatever store it lies."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     jvm = spark.sparkContext._jvm
@@ -151,5 +158,5 @@ def write_version(df: DataFrame, table: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-__all__ = ["build_session", "apply_job_conf", "shared_dir", "run_dir", "ship_package", "path_exists",
+__all__ = ["build_session", "apply_job_conf", "shared_dir", "run_dir", "ship_package", "path_exists", "is_file",
            "list_dirs", "table_versions", "read_version", "write_version"]
