order_versions_from_snapshots: join snapshot positions without shuffling bronze

Symptom: bronze was shuffled twice, 318 MB written and read for 0.05 GB of input (3.2 million rows).
Evidence: Spark estimates the table of snapshot positions by the size of bronze, so it planned a sort-merge join and shuffled all rows by snapshot (157 MB) before the windows shuffled them by order (161 MB).
Fix: broadcast the table of positions, which has one row per landing however many orders a landing holds.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 363 -> 194 s, shuffle 3.20 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 957 -> 658 s, shuffle 19.15 -> 6.60 GB, spill 0.00 -> 0.00 GB, read 2.96 -> 2.96 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 268 -> 134 MB; with hot keys, at 1 GB of input CPU 383 -> 259 s, shuffle 3.08 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -42,11 +42,12 @@ def held_by_order(bronze: DataFrame, seq: DataFrame) -> DataFrame:
 
     Bronze holds no row twice and rows equal in (order_id, snapshot_id)
     would be copies, so an order has at most one row per snapshot and the
-    per-order windows that follow stay small.  The per-landing table joins
-    by broadcast when AQE finds it small, which keeps bronze unshuffled
-    until the windows partition it by order.
+    per-order windows that follow stay small.  ``seq`` is broadcast by name:
+    it has one row per landing however many orders a landing holds, but
+    Spark estimates it by the size of bronze and would shuffle all of bronze
+    by snapshot first, before the windows shuffle it by order.
     """
-    return bronze.join(seq.select("snapshot_id", "seq", "prev_id", "next_id"), "snapshot_id")
+    return bronze.join(F.broadcast(seq.select("snapshot_id", "seq", "prev_id", "next_id")), "snapshot_id")
 
 
 def order_diffs(bronze: DataFrame) -> DataFrame:

@@ -120,3 +120,15 @@ def test_bronze_is_scanned_once(spark, sf001):
     assert _plan(history.snapshot_order_diff(spark, sf001)).count("FileScan") == 1
     # The split reads stored gold only.
     assert not any("order_snapshots" in f for f in demand.demand_holdout_split(spark, sf001).inputFiles())
+
+
+def test_order_versions_shuffle_bronze_by_order_only(spark, sf001):
+    # No table is small enough to be broadcast by its estimated size, as with a large bronze.
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(history.order_versions_from_snapshots(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert plan.count("hashpartitioning(order_id") == 1
