snapshot_order_diff: shuffle a digest of each order's values, not the values

Symptom: 159 MB of shuffle written and read for 0.05 GB of input (3.2 million rows).
Evidence: nearly all of it is one exchange by order id that carries names, quantity, price and date only to test whether they differ from the copy before.
Fix: hash the five values to 128 bits, NULLs included, while bronze is read, and compare the hashes. A change goes unnoticed only if both 64-bit hashes stay the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 195 -> 256 s, shuffle 1.61 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 235 -> 269 MB; at 6 GB of input CPU 597 -> 475 s, shuffle 9.65 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 2.91 -> 2.91 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 202 -> 235 MB; with hot keys, at 1 GB of input CPU 218 -> 156 s, shuffle 1.55 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 235 -> 269 MB.

@@ -13,16 +13,28 @@ from pyspark.sql import functions as F
 from orderlake.functions.casts import snapshot_time
 
 VALUE_COLUMNS = ["customer_name", "product_name", "quantity", "price", "order_date"]
+DIGEST_COLUMNS = ["digest_1", "digest_2"]
 
 
-def same_values(left: str, right: str) -> Column:
-    """Null-safe equality of every value column between two prefixed copies."""
+def same_values(left: str, right: str, columns: list[str] = VALUE_COLUMNS) -> Column:
+    """Null-safe equality of every one of ``columns`` between two prefixed copies."""
     out = F.lit(True)
-    for c in VALUE_COLUMNS:
+    for c in columns:
         out = out & F.col(f"{left}{c}").eqNullSafe(F.col(f"{right}{c}"))
     return out
 
 
+def value_digests() -> list[Column]:
+    """A 128-bit digest of the value columns, as two 64-bit hashes.
+
+    Copies of an order are compared by it, so names and dates need not be
+    shuffled.  Hashes skip NULLs, so whether a column is NULL is hashed too:
+    else a name that moved to another column would look unchanged.
+    """
+    values = [v for c in VALUE_COLUMNS for v in (F.col(c), F.col(c).isNull())]
+    return [F.xxhash64(F.lit(seed), *values).alias(d) for seed, d in enumerate(DIGEST_COLUMNS)]
+
+
 def snapshot_sequence(bronze: DataFrame) -> DataFrame:
     """One row per snapshot: its row count, 1-based position and neighbours.
 
@@ -58,10 +70,11 @@ def order_diffs(bronze: DataFrame) -> DataFrame:
     from those few counts.
     """
     w = Window.partitionBy("order_id").orderBy("snapshot_id")
-    lagged = bronze.select("snapshot_id", *VALUE_COLUMNS, F.lag("snapshot_id").over(w).alias("before"),
-                           *[F.lag(c).over(w).alias(f"_p_{c}") for c in VALUE_COLUMNS])
+    copies = bronze.select("order_id", "snapshot_id", *value_digests())
+    lagged = copies.select("snapshot_id", *DIGEST_COLUMNS, F.lag("snapshot_id").over(w).alias("before"),
+                           *[F.lag(c).over(w).alias(f"_p_{c}") for c in DIGEST_COLUMNS])
     pairs = lagged.groupBy("snapshot_id", "before").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(~same_values("", "_p_")).alias("changed"))
+        F.count(F.lit(1)).alias("n"), F.count_if(~same_values("", "_p_", DIGEST_COLUMNS)).alias("changed"))
     # If any order was also in the previous snapshot, that is the newest one held before.
     newest = F.max(F.when(F.col("before") < F.col("snapshot_id"), F.struct("before", "n", "changed")))
     per = pairs.groupBy("snapshot_id").agg(F.sum("n").alias("rows"), newest.alias("last"))

@@ -224,6 +224,29 @@ def test_snapshot_history_by_hand(spark):
     assert late == [(2, d2, s[2], 2)]
 
 
+def test_snapshot_diff_sees_every_kind_of_change(spark):
+    # Values made up for the test; each differs from the one before in one respect.
+    day = dt(2026, 1, 1, 0, 0)
+    values = [("Ann", None, 1, Decimal("1.00"), day), (None, "Ann", 1, Decimal("1.00"), day),
+              (None, "ann", 1, Decimal("1.00"), day), (None, "ann ", 1, Decimal("1.00"), day),
+              ("", "ann ", 1, Decimal("1.00"), day), ("a", "nn ", 1, Decimal("1.00"), day),
+              ("a", "nn ", 100, Decimal("1.00"), day), ("a", "nn ", 1, Decimal("100.00"), day),
+              ("a", "nn ", 1, Decimal("100.01"), day), ("a", "nn ", 1, Decimal("100.01"), day.replace(microsecond=1)),
+              ("a", "nn ", 1, Decimal("100.01"), None), ("a", "nn ", None, Decimal("100.01"), None),
+              ("a", "nn ", None, None, None), (None,) * 5]
+    # Order 1 changes at every landing, order 2 never does, and order 3 has NULL values only.
+    rows = [(f"202601{i:02}000000", order, *v) for i, own in enumerate(values, 1)
+            for order, v in ((1, own), (2, values[0]), (3, (None,) * 5))]
+    bronze = spark.createDataFrame(rows, "snapshot_id string, order_id bigint, customer_name string, "
+                                         "product_name string, quantity bigint, price decimal(10,2), "
+                                         "order_date timestamp_ntz")
+    assert [tuple(r)[1:] for r in order_diffs(bronze).orderBy("snapshot_id").collect()] == [
+        (3, 3, 0, 0)] + [(3, 0, 0, 1)] * (len(values) - 1)
+    # A row that comes twice is counted twice and is no change.
+    twice = order_diffs(bronze.union(bronze)).orderBy("snapshot_id").collect()
+    assert [(r["rows"], r["changed_orders"]) for r in twice] == [(6, 0)] + [(6, 1)] * (len(values) - 1)
+
+
 def test_upload_merge_order(spark):
     # Upload rows made up for the test: order 7 re-sent in later files.
     cols = ("order_id int, customer_name string, product_name string, quantity int, price double, "

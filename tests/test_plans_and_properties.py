@@ -11,6 +11,7 @@ from orderlake.operators.dedupe import latest_per_key
 from orderlake.operators.demand import holdout_split
 from orderlake.operators.quality import upload_report
 from orderlake.operators.sequence import with_next
+from orderlake.operators.snapshots import VALUE_COLUMNS
 from orderlake.plans import batch, changes, demand, history, quality
 from tests.compare import diff, rows_of_spark
 
@@ -132,3 +133,9 @@ def test_order_versions_shuffle_bronze_by_order_only(spark, sf001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert plan.count("hashpartitioning(order_id") == 1
+
+
+def test_snapshot_diff_shuffles_no_order_values(spark, sf001):
+    above, exchange, below = _plan(history.snapshot_order_diff(spark, sf001)).partition("Exchange hashpartitioning(order_id")
+    assert exchange and "customer_name" in below
+    assert not any(c in above for c in VALUE_COLUMNS)
