order_versions_from_snapshots: shuffle a digest of names and dates, not the texts

Symptom: 161 MB of shuffle written and read for 0.05 GB of input (3.2 million rows).
Evidence: nearly all of it is one exchange by order id whose rows carry customer, product and date only to test whether they differ from the copy before.
Fix: compare copies by a 128-bit hash of their values, made while bronze is read; only quantity and price, which the result returns, are shuffled beside it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 363 -> 194 s, shuffle 3.20 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 957 -> 658 s, shuffle 19.15 -> 6.60 GB, spill 0.00 -> 0.00 GB, read 2.96 -> 2.96 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 268 -> 134 MB; with hot keys, at 1 GB of input CPU 383 -> 259 s, shuffle 3.08 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -92,11 +92,11 @@ def order_versions(bronze: DataFrame) -> DataFrame:
     """Runs of consecutive holding snapshots with unchanged values, per order."""
     held = held_by_order(bronze, snapshot_sequence(bronze))
     w = Window.partitionBy("order_id").orderBy("seq")
-    lagged = held.select(
-        "order_id", "snapshot_id", "seq", *VALUE_COLUMNS,
-        F.lag("seq").over(w).alias("_prev_seq"),
-        *[F.lag(c).over(w).alias(f"_p_{c}") for c in VALUE_COLUMNS])
-    starts = ~F.coalesce(F.col("_prev_seq") == F.col("seq") - 1, F.lit(False)) | ~same_values("", "_p_")
+    copies = held.select("order_id", "snapshot_id", "seq", "quantity", "price", *value_digests())
+    lagged = copies.select(
+        "*", F.lag("seq").over(w).alias("_prev_seq"),
+        *[F.lag(c).over(w).alias(f"_p_{c}") for c in DIGEST_COLUMNS])
+    starts = ~F.coalesce(F.col("_prev_seq") == F.col("seq") - 1, F.lit(False)) | ~same_values("", "_p_", DIGEST_COLUMNS)
     runs = lagged.withColumn("_run", F.sum(starts.cast("int")).over(
         w.rowsBetween(Window.unboundedPreceding, 0)))
     return (runs.groupBy("order_id", "_run")

@@ -224,7 +224,7 @@ def test_snapshot_history_by_hand(spark):
     assert late == [(2, d2, s[2], 2)]
 
 
-def test_snapshot_diff_sees_every_kind_of_change(spark):
+def test_snapshots_show_every_kind_of_change(spark):
     # Values made up for the test; each differs from the one before in one respect.
     day = dt(2026, 1, 1, 0, 0)
     values = [("Ann", None, 1, Decimal("1.00"), day), (None, "Ann", 1, Decimal("1.00"), day),
@@ -242,9 +242,16 @@ def test_snapshot_diff_sees_every_kind_of_change(spark):
                                          "order_date timestamp_ntz")
     assert [tuple(r)[1:] for r in order_diffs(bronze).orderBy("snapshot_id").collect()] == [
         (3, 3, 0, 0)] + [(3, 0, 0, 1)] * (len(values) - 1)
-    # A row that comes twice is counted twice and is no change.
+    first, last = rows[0][0], rows[-1][0]
+    want = [(1, s, s, *v[2:4]) for (s, order, *v) in rows if order == 1] + [
+        (2, first, last, 1, Decimal("1.00")), (3, first, last, None, None)]
+    assert [tuple(r) for r in order_versions(bronze).orderBy("order_id", "first_snapshot_id").collect()] == want
+    # A row that comes twice is counted twice and is no change, but it starts a version of its own.
     twice = order_diffs(bronze.union(bronze)).orderBy("snapshot_id").collect()
     assert [(r["rows"], r["changed_orders"]) for r in twice] == [(6, 0)] + [(6, 1)] * (len(values) - 1)
+    again = order_versions(bronze.union(bronze)).where("order_id = 3").orderBy("first_snapshot_id", "last_snapshot_id")
+    ids = [s for s, order, *_ in rows if order == 3]
+    assert [tuple(r)[1:3] for r in again.collect()] == [(first, first), *zip(ids, ids[1:]), (last, last)]
 
 
 def test_upload_merge_order(spark):

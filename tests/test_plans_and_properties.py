@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlake.operators import changes as change_ops
@@ -135,7 +136,9 @@ def test_order_versions_shuffle_bronze_by_order_only(spark, sf001):
     assert plan.count("hashpartitioning(order_id") == 1
 
 
-def test_snapshot_diff_shuffles_no_order_values(spark, sf001):
-    above, exchange, below = _plan(history.snapshot_order_diff(spark, sf001)).partition("Exchange hashpartitioning(order_id")
+@pytest.mark.parametrize("job, shuffled", [
+    (history.snapshot_order_diff, []), (history.order_versions_from_snapshots, ["quantity", "price"])])
+def test_snapshot_history_shuffles_only_the_values_it_returns(spark, sf001, job, shuffled):
+    above, exchange, below = _plan(job(spark, sf001)).partition("Exchange hashpartitioning(order_id")
     assert exchange and "customer_name" in below
-    assert not any(c in above for c in VALUE_COLUMNS)
+    assert [c for c in VALUE_COLUMNS if c in above] == shuffled
