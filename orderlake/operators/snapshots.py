order_versions_from_snapshots: find where a version ends without a second sort

Symptom: a task's execution memory peaked at 84 MB on 0.05 GB of input; on 0.6 GB (32 million rows, Spark's default settings) at 408 MB, and at 296 MB before rows were narrowed, since Spark then merges more rows into a task.
Evidence: after sorting rows by order and snapshot for the windows, the plan sorts all of them again by order and version to aggregate each version's first and last snapshot.
Fix: keep only the first row of each version and take its end from the row before the next version, in the order the rows already have.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 363 -> 194 s, shuffle 3.20 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 957 -> 658 s, shuffle 19.15 -> 6.60 GB, spill 0.00 -> 0.00 GB, read 2.96 -> 2.96 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 268 -> 134 MB; with hot keys, at 1 GB of input CPU 383 -> 259 s, shuffle 3.08 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -89,21 +89,23 @@ def order_diffs(bronze: DataFrame) -> DataFrame:
 
 
 def order_versions(bronze: DataFrame) -> DataFrame:
-    """Runs of consecutive holding snapshots with unchanged values, per order."""
+    """Runs of consecutive holding snapshots with unchanged values, per order.
+
+    Only the first row of each run is kept.  The run ends at the snapshot before
+    the next run's first row, or at the newest one that holds the order.  All
+    windows share one sort by order and snapshot.
+    """
     held = held_by_order(bronze, snapshot_sequence(bronze))
     w = Window.partitionBy("order_id").orderBy("seq")
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     copies = held.select("order_id", "snapshot_id", "seq", "quantity", "price", *value_digests())
     lagged = copies.select(
-        "*", F.lag("seq").over(w).alias("_prev_seq"),
-        *[F.lag(c).over(w).alias(f"_p_{c}") for c in DIGEST_COLUMNS])
-    starts = ~F.coalesce(F.col("_prev_seq") == F.col("seq") - 1, F.lit(False)) | ~same_values("", "_p_", DIGEST_COLUMNS)
-    runs = lagged.withColumn("_run", F.sum(starts.cast("int")).over(
-        w.rowsBetween(Window.unboundedPreceding, 0)))
-    return (runs.groupBy("order_id", "_run")
-            .agg(F.min("snapshot_id").alias("first_snapshot_id"),
-                 F.max("snapshot_id").alias("last_snapshot_id"),
-                 F.first("quantity").alias("quantity"), F.first("price").alias("price"))
-            .select("order_id", "first_snapshot_id", "last_snapshot_id", "quantity", "price"))
+        "*", F.last("snapshot_id").over(whole).alias("_newest"),
+        *[F.lag(c).over(w).alias(f"_p_{c}") for c in ["snapshot_id", "seq", *DIGEST_COLUMNS]])
+    starts = ~F.coalesce(F.col("_p_seq") == F.col("seq") - 1, F.lit(False)) | ~same_values("", "_p_", DIGEST_COLUMNS)
+    ended = F.coalesce(F.lead("_p_snapshot_id").over(w), "_newest")
+    return lagged.where(starts).select("order_id", F.col("snapshot_id").alias("first_snapshot_id"),
+                                       ended.alias("last_snapshot_id"), "quantity", "price")
 
 
 def late_arrivals(bronze: DataFrame) -> DataFrame:

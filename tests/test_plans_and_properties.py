@@ -142,3 +142,7 @@ def test_snapshot_history_shuffles_only_the_values_it_returns(spark, sf001, job,
     above, exchange, below = _plan(job(spark, sf001)).partition("Exchange hashpartitioning(order_id")
     assert exchange and "customer_name" in below
     assert [c for c in VALUE_COLUMNS if c in above] == shuffled
+
+
+def test_order_versions_sort_bronze_once(spark, sf001):
+    assert _plan(history.order_versions_from_snapshots(spark, sf001)).count("Sort [order_id") == 1
